@@ -1,0 +1 @@
+"""Helpers for checking reports: run a reference statement in DuckDB and compare results."""

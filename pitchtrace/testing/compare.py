@@ -1,0 +1,81 @@
+"""Compare a Spark result with a DuckDB reference statement as multisets of rows."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+import pandas as pd
+from pyspark.sql import DataFrame
+
+TABLES = ("trackable_object", "timeframe", "tracking_lines", "match_documents", "match_manifest")
+
+
+def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(value):
+    if value is None:
+        return (0, "")
+    if isinstance(value, float):
+        if math.isnan(value):
+            return (0, "")
+        return (1, value)
+    if isinstance(value, dict):
+        return (1, tuple(sorted((k, _norm(v)) for k, v in value.items())))
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=True))
+    if isinstance(value, (list, tuple)):
+        return (1, tuple(_norm(v) for v in value))
+    if hasattr(value, "tolist"):
+        return _norm(value.tolist())
+    if hasattr(value, "item"):
+        return _norm(value.item())
+    if value is pd.NA or value is pd.NaT:
+        return (0, "")
+    return (1, value)
+
+
+def _rows(records) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def compare(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> list[str]:
+    """Differences between the two results (empty when they agree)."""
+    problems = []
+    if list(spark_df.columns) != list(expected.columns):
+        problems.append(f"columns differ: {spark_df.columns} vs {list(expected.columns)}")
+        return problems
+    got = _rows(spark_df.collect())
+    want = _rows(expected.itertuples(index=False, name=None))
+    if len(got) != len(want):
+        problems.append(f"row count {len(got)} vs {len(want)}")
+    # Sorting by repr can misalign rows whose floats differ in the last bits; match greedily instead.
+    unmatched = list(want)
+    extra = []
+    for row in got:
+        for i, cand in enumerate(unmatched):
+            if _close(row, cand, rel, abs_tol):
+                unmatched.pop(i)
+                break
+        else:
+            extra.append(row)
+        if len(extra) > 5:
+            break
+    if extra:
+        problems.append(f"rows only in Spark (first): {extra[:3]}")
+    if unmatched and not extra:
+        problems.append(f"rows only in DuckDB (first): {unmatched[:3]}")
+    return problems
