@@ -18,13 +18,19 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+_MISSING = (0, "")
+
+
 def _norm(value):
+    kind = type(value)
     if value is None:
-        return (0, "")
-    if isinstance(value, float):
-        if math.isnan(value):
-            return (0, "")
+        return _MISSING
+    if kind is float:
+        return _MISSING if value != value else (1, value)
+    if kind is int or kind is str or kind is bool:
         return (1, value)
+    if value is pd.NA or value is pd.NaT:
+        return _MISSING
     if isinstance(value, dict):
         return (1, tuple(sorted((k, _norm(v)) for k, v in value.items())))
     if hasattr(value, "asDict"):
@@ -35,13 +41,21 @@ def _norm(value):
         return _norm(value.tolist())
     if hasattr(value, "item"):
         return _norm(value.item())
-    if value is pd.NA or value is pd.NaT:
-        return (0, "")
+    if isinstance(value, float):
+        return _MISSING if math.isnan(value) else (1, float(value))
     return (1, value)
 
 
+def _coarse(value):
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    if isinstance(value, float):
+        return round(value, 4)
+    return value
+
+
 def _rows(records) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_coarse)
 
 
 def _close(a, b, rel: float, abs_tol: float) -> bool:
@@ -58,24 +72,28 @@ def compare(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_
     if list(spark_df.columns) != list(expected.columns):
         problems.append(f"columns differ: {spark_df.columns} vs {list(expected.columns)}")
         return problems
-    got = _rows(spark_df.collect())
+    got = _rows(spark_df.toPandas().itertuples(index=False, name=None))
     want = _rows(expected.itertuples(index=False, name=None))
     if len(got) != len(want):
         problems.append(f"row count {len(got)} vs {len(want)}")
-    # Sorting by repr can misalign rows whose floats differ in the last bits; match greedily instead.
-    unmatched = list(want)
-    extra = []
-    for row in got:
+    # Rows are sorted on coarsened floats, so equal results line up; match leftovers greedily.
+    unmatched, extra = [], []
+    for row, cand in zip(got, want):
+        if not _close(row, cand, rel, abs_tol):
+            extra.append(row)
+            unmatched.append(cand)
+    extra += got[len(want):]
+    unmatched += want[len(got):]
+    still_extra = []
+    for row in extra:
         for i, cand in enumerate(unmatched):
             if _close(row, cand, rel, abs_tol):
                 unmatched.pop(i)
                 break
         else:
-            extra.append(row)
-        if len(extra) > 5:
-            break
-    if extra:
-        problems.append(f"rows only in Spark (first): {extra[:3]}")
-    if unmatched and not extra:
+            still_extra.append(row)
+    if still_extra:
+        problems.append(f"rows only in Spark (first): {still_extra[:3]}")
+    if unmatched:
         problems.append(f"rows only in DuckDB (first): {unmatched[:3]}")
     return problems
