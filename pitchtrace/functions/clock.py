@@ -1,8 +1,13 @@
 """The match clock ``HH:mm:ss.SS`` as elapsed time.
 
-A clock is read into whole centiseconds, so cutting to seconds and shifting
-by a window length are integer arithmetic: no time zone, no wrap at 24
-hours, and an invalid clock becomes null instead of failing the query.
+A clock is read into whole centiseconds, so shifting by a window length is
+integer arithmetic: no time zone, no wrap at 24 hours, and an invalid clock
+becomes null instead of failing the query.
+
+The form is checked once with a regular expression; the parts are then read
+by position (the hours are everything before the first colon, the rest has
+a fixed width), so a clock that is formatted again costs no further regular
+expressions even though the formatter reads its input several times.
 """
 
 from __future__ import annotations
@@ -14,44 +19,52 @@ from pyspark.sql import functions as F
 CLOCK_PATTERN = r"^([0-9]{2,}):([0-5][0-9]):([0-5][0-9])\.([0-9]{2})$"
 
 CENTIS_PER_SECOND = 100
+# Longer hour fields would overflow the arithmetic; such clocks count as invalid.
+MAX_HOUR_DIGITS = 12
 
 
-def _part(clock: Column, index: int) -> Column:
-    return F.regexp_extract(clock, CLOCK_PATTERN, index).try_cast("bigint")
+def is_valid_clock(clock: Column) -> Column:
+    """True when the clock has the HH:mm:ss.SS form (null for a null clock)."""
+    hours = F.substring_index(clock, ":", 1)
+    return F.regexp_like(clock, F.lit(CLOCK_PATTERN)) & (F.length(hours) <= MAX_HOUR_DIGITS)
 
 
-def clock_to_centis(clock: Column) -> Column:
-    """Centiseconds since 00:00:00.00, or null when the clock is null or invalid."""
-    valid = F.regexp_like(clock, F.lit(CLOCK_PATTERN))
-    centis = ((_part(clock, 1) * 60 + _part(clock, 2)) * 60 + _part(clock, 3)) * 100 + _part(clock, 4)
-    return F.when(valid, centis)
+def _centis_of_valid(clock: Column, whole: bool = False) -> Column:
+    hours = F.substring_index(clock, ":", 1).cast("bigint")
+    minutes = F.substring(clock, -8, 2).cast("bigint")
+    seconds = F.substring(clock, -5, 2).cast("bigint")
+    total = ((hours * 60 + minutes) * 60 + seconds) * CENTIS_PER_SECOND
+    if whole:
+        return total
+    return total + F.substring(clock, -2, 2).cast("bigint")
 
 
-def centis_to_clock(centis: Column) -> Column:
-    """Format centiseconds as HH:mm:ss.SS; hours keep counting past 23."""
-    text = F.format_string(
+def _format_centis(centis: Column) -> Column:
+    return F.format_string(
         "%02d:%02d:%02d.%02d",
         F.floor(centis / 360000).cast("bigint"),
         F.floor(centis % 360000 / 6000).cast("bigint"),
         F.floor(centis % 6000 / 100).cast("bigint"),
         (centis % 100).cast("bigint"),
     )
-    return F.when(centis.isNotNull(), text)
 
 
-def whole_seconds(centis: Column) -> Column:
-    """Drop the fraction of a second."""
-    return centis - centis % CENTIS_PER_SECOND
+def clock_to_centis(clock: Column) -> Column:
+    """Centiseconds since 00:00:00.00, or null when the clock is null or invalid."""
+    return F.when(is_valid_clock(clock), _centis_of_valid(clock))
+
+
+def centis_to_clock(centis: Column) -> Column:
+    """Format centiseconds as HH:mm:ss.SS; hours keep counting past 23."""
+    return F.when(centis.isNotNull(), _format_centis(centis))
 
 
 def normalize_clock(clock: Column) -> Column:
     """The clock cut to whole seconds, still HH:mm:ss.SS (fraction ``.00``)."""
-    return centis_to_clock(whole_seconds(clock_to_centis(clock)))
+    return F.when(is_valid_clock(clock), F.concat(F.substring_index(clock, ".", 1), F.lit(".00")))
 
 
 def shift_clock(clock: Column, seconds: int, truncate: bool = False) -> Column:
     """The clock plus ``seconds``; cut to whole seconds first when ``truncate``."""
-    centis = clock_to_centis(clock)
-    if truncate:
-        centis = whole_seconds(centis)
-    return centis_to_clock(centis + F.lit(seconds * CENTIS_PER_SECOND))
+    shifted = _centis_of_valid(clock, whole=truncate) + F.lit(seconds * CENTIS_PER_SECOND)
+    return F.when(is_valid_clock(clock), _format_centis(shifted))

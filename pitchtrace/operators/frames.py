@@ -22,18 +22,17 @@ def observations_with_frame(observations: DataFrame, frames: DataFrame) -> DataF
     return joined.select(*[F.col(f"o.{c}") for c in obs_cols], *[F.col(f"t.{c}") for c in frame_cols])
 
 
-def frame_clocks(frames: DataFrame, keys: DataFrame, clock: Column, key_frame: str = "frame") -> DataFrame:
-    """Distinct (match_id, ``key_frame``, timestamp) for the frames named in ``keys``.
-
-    The frame rows are first cut down to the wanted keys with a semi join,
-    so only the few matching rows reach the distinct; Spark broadcasts the
-    key side when its measured size allows.
+def frame_clocks(frames: DataFrame, clock: Column, key_frame: str = "frame") -> DataFrame:
+    """Distinct (match_id, ``key_frame``, timestamp) over all frame rows.
+
+    The distinct runs with map-side partial aggregation, so repeated frame
+    records collapse before they are shuffled. Joining the few report rows
+    against this table (a small fraction of the observation volume) is
+    cheaper than filtering it by the report rows first, which would compute
+    the report twice.
     """
-    wanted = keys.select("match_id", F.col(key_frame).alias("frame")).distinct()
-    return (frames.select("match_id", "frame", clock.alias("timestamp"))
-            .join(wanted, ["match_id", "frame"], "left_semi")
-            .distinct()
-            .withColumnRenamed("frame", key_frame))
+    return (frames.select("match_id", F.col("frame").alias(key_frame), clock.alias("timestamp"))
+            .distinct())
 
 
 def clock_normalize(frames: DataFrame) -> DataFrame:

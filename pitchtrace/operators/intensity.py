@@ -18,7 +18,7 @@ def intensity_series(observations: DataFrame, frames: DataFrame, span: int = WIN
     no frame row gives one row with a null clock.
     """
     rolled = rolling_distance(observations, span)
-    clocks = frames.select("match_id", "frame", normalize_clock(F.col("timestamp")).alias("timestamp")).distinct()
+    clocks = frame_clocks(frames, normalize_clock(F.col("timestamp")))
     return (rolled.join(clocks, ["match_id", "frame"], "left")
             .select("match_id", "frame", "trackable_object", "timestamp", "x", "y",
                     F.col("sum_distance").alias("5min_sum_distance")))
@@ -32,7 +32,7 @@ def most_intense_5_minutes(observations: DataFrame, frames: DataFrame,
     by match_id and trackable_object (then frame and clock).
     """
     winners = most_intense_windows(observations, span)
-    clocks = frame_clocks(frames, winners, normalize_clock(F.col("timestamp")))
+    clocks = frame_clocks(frames, normalize_clock(F.col("timestamp")))
     joined = winners.join(clocks, ["match_id", "frame"], "left")
     return (joined.select(
                 *TRAJECTORY, "frame", "timestamp", "max_distance",

@@ -54,15 +54,17 @@ def steps(players: DataFrame, exact: bool = False) -> DataFrame:
     ``exact`` the step is a whole number of millionths (long).
     """
     w = _trajectory_window()
-    step = planar_distance(F.col("x"), F.col("y"), F.lag("x").over(w), F.lag("y").over(w))
+    step = planar_distance(F.col("x"), F.col("y"), F.col("prev_x"), F.col("prev_y"))
     if exact:
         step = to_micros(step)
     has_position = F.col("x").isNotNull() & F.col("y").isNotNull()
     n_steps = (F.when(F.col("step").isNotNull(), 1).otherwise(0)
                + F.when(has_position, F.col("copies") - 1).otherwise(0)).cast("bigint")
     return (_positions(players)
+            .withColumns({"prev_x": F.lag("x").over(w), "prev_y": F.lag("y").over(w)})
             .withColumn("step", step)
-            .withColumn("n_steps", n_steps))
+            .withColumn("n_steps", n_steps)
+            .drop("prev_x", "prev_y"))
 
 
 def _forward_sum(value: str, span: int) -> Column:

@@ -97,7 +97,7 @@ def window_start_clock(observations: DataFrame, frames: DataFrame, bucket: int =
                        seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per bucket: first frame with a pair, its clock as given, and that clock plus 120 s."""
     buckets = _buckets(observations, bucket).select("match_id", "window_id", "initial_frame")
-    clocks = frame_clocks(frames, buckets, F.col("timestamp"), key_frame="initial_frame")
+    clocks = frame_clocks(frames, F.col("timestamp"), key_frame="initial_frame")
     return (buckets.join(clocks, ["match_id", "initial_frame"], "left")
             .select("match_id", "window_id", "initial_frame",
                     F.col("timestamp").alias("initial_timestamp"),
@@ -108,7 +108,7 @@ def highest_spread_2_minutes(observations: DataFrame, frames: DataFrame, bucket:
                              seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per match, the bucket with the largest spread, with its frames and clocks; sorted."""
     best = _best_bucket(_buckets(observations, bucket))
-    clocks = frame_clocks(frames, best, F.col("timestamp"), key_frame="initial_frame")
+    clocks = frame_clocks(frames, F.col("timestamp"), key_frame="initial_frame")
     return (best.join(clocks, ["match_id", "initial_frame"], "left")
             .select("match_id", "window_id", F.col("total_distance").alias("max_distance"),
                     "initial_frame", "final_frame",

@@ -38,11 +38,8 @@ best AS (
     SELECT * FROM ranked WHERE rnk = 1
 ),
 clocks AS (
-    SELECT DISTINCT t.match_id, t.frame, t.timestamp AS clock
-    FROM timeframe t
-    LEFT SEMI JOIN best b
-      ON t.match_id = b.match_id
-     AND t.frame = b.initial_frame
+    SELECT DISTINCT match_id, frame, timestamp AS clock
+    FROM timeframe
 ),
 shifted AS (
     SELECT b.match_id,
