@@ -1,21 +1,27 @@
 """Player movement: steps, rolling five-minute distance and the most intense window.
 
 A trajectory is the observations of one (match_id, trackable_object) in the
-order frame, track_id, x, y (nulls first). Everything here runs over one
-hash partitioning by the trajectory key, so the lag, the rolling sums and
-the per-trajectory maximum share a single shuffle and sort.
+order frame, track_id, x, y (nulls first).
 
 Exact copies of a row (repeated frame records) are collapsed first by a
 grouped count with map-side partial aggregation, so a record delivered many
-times costs one row in the window instead of many. A copy sits next to its
-original in the trajectory order, so its step is 0 (null if its position is
-null) and it adds nothing to any sum; only the count of non-null steps has
-to know about it.
-
-The window sum over frames [f, f + span] is computed as the difference of
-two running sums (frames up to f + span, minus frames before f). Spark
-evaluates growing frames incrementally, so this is linear in the trajectory
-length, where a sliding frame would re-add every step of the window per row.
+times costs one row instead of many. A copy sits next to its original in the
+trajectory order, so its step is 0 (null if its position is null) and it
+adds nothing to any sum; only the count of non-null steps has to know about
+it.
+
+No trajectory has to fit in one task. Frames are cut into chunks of
+``chunk`` frames (four window lengths by default). A chunk is processed
+together with the first ``span`` frames of the next chunk, which is all a
+forward window starting in the chunk can reach, so each window partition
+holds at most ``chunk + span`` frames of one object. The step into the first
+row of a chunk needs the last row before it, however far back: a small
+per-chunk table of last rows, lagged over chunks, supplies it.
+
+The window sum over frames [f, f + span] is the difference of two running
+sums (frames up to f + span, minus frames before f). Spark evaluates growing
+frames incrementally, so this is linear in the rows of a partition, where a
+sliding frame would re-add every step of the window for each row.
 """
 
 from __future__ import annotations
@@ -30,6 +36,8 @@ STEP_ORDER = ("frame", "track_id", "x", "y")
 FPS = 10
 WINDOW_SECONDS = 300
 WINDOW_FRAMES = FPS * WINDOW_SECONDS
+CHUNK_WINDOWS = 4
+GROUP = (*TRAJECTORY, "chunk")
 
 
 def player_observations(observations: DataFrame) -> DataFrame:
@@ -42,47 +50,93 @@ def _positions(players: DataFrame) -> DataFrame:
     return players.groupBy(*TRAJECTORY, *STEP_ORDER).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _trajectory_window():
-    return Window.partitionBy(*TRAJECTORY).orderBy(*STEP_ORDER)
+def _join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null (unknown ids form one trajectory); keys kept once."""
+    lhs, rhs = left.alias("lhs"), right.alias("rhs")
+    cond = None
+    for k in keys:
+        term = F.col(f"lhs.{k}").eqNullSafe(F.col(f"rhs.{k}"))
+        cond = term if cond is None else cond & term
+    return lhs.join(rhs, cond, how).select(*[F.col(f"lhs.{c}") for c in left.columns],
+                                           *[F.col(f"rhs.{c}") for c in right.columns if c not in keys])
 
 
-def steps(players: DataFrame, exact: bool = False) -> DataFrame:
-    """Distinct trajectory rows with ``step`` and ``n_steps``.
+def _chunk_of(frame: Column, chunk: int) -> Column:
+    return F.floor(frame / F.lit(chunk)).cast("bigint")
+
+
+def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
+    """Per (match_id, trackable_object, chunk): x and y of the last row before the chunk.
+
+    The last row of each chunk is a max over the ordering struct (partial
+    aggregation); a lag over the chunks of a trajectory then hands it to the
+    next non-empty chunk. This table has one row per chunk, not per frame.
+    """
+    last = (positions.withColumn("chunk", _chunk_of(F.col("frame"), chunk))
+            .groupBy(*GROUP)
+            .agg(F.max(F.struct(*STEP_ORDER)).alias("last")))
+    previous = F.lag("last").over(Window.partitionBy(*TRAJECTORY).orderBy("chunk"))
+    return (last.withColumn("previous", previous)
+            .select(*GROUP, F.col("previous")["x"].alias("chunk_prev_x"),
+                    F.col("previous")["y"].alias("chunk_prev_y")))
+
+
+def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | None = None) -> DataFrame:
+    """Distinct trajectory rows with ``step``, ``n_steps``, ``chunk`` and ``owner``.
 
     ``step`` is the distance from the previous row (the first copy's step);
     ``n_steps`` counts the non-null steps of the row and its copies. With
-    ``exact`` the step is a whole number of millionths (long).
+    ``exact`` the step is a whole number of millionths (long). Rows with
+    ``owner`` false are copies of the first ``span`` frames of the next
+    chunk, present so that forward windows of the chunk are complete.
     """
-    w = _trajectory_window()
+    chunk = chunk or CHUNK_WINDOWS * max(span, WINDOW_FRAMES)
+    if chunk < span:
+        raise ValueError("a chunk must be at least one window long")
+    positions = _positions(players)
+    chunk_col = _chunk_of(F.col("frame"), chunk)
+    owners = positions.withColumns({"chunk": chunk_col, "owner": F.lit(True)})
+    rows = owners
+    if span > 0:
+        helpers = (positions.where(F.col("frame") - chunk_col * F.lit(chunk) < F.lit(span))
+                   .withColumns({"chunk": chunk_col - 1, "owner": F.lit(False)}))
+        rows = owners.unionByName(helpers)
+    rows = _join_on_keys(rows, _previous_rows(positions, chunk), GROUP, "left")
+
+    w = Window.partitionBy(*GROUP).orderBy(*STEP_ORDER)
+    first = F.lag("frame").over(w).isNull()
+    prev_x = F.when(first, F.col("chunk_prev_x")).otherwise(F.lag("x").over(w))
+    prev_y = F.when(first, F.col("chunk_prev_y")).otherwise(F.lag("y").over(w))
     step = planar_distance(F.col("x"), F.col("y"), F.col("prev_x"), F.col("prev_y"))
     if exact:
         step = to_micros(step)
     has_position = F.col("x").isNotNull() & F.col("y").isNotNull()
     n_steps = (F.when(F.col("step").isNotNull(), 1).otherwise(0)
                + F.when(has_position, F.col("copies") - 1).otherwise(0)).cast("bigint")
-    return (_positions(players)
-            .withColumns({"prev_x": F.lag("x").over(w), "prev_y": F.lag("y").over(w)})
+    return (rows.withColumns({"prev_x": prev_x, "prev_y": prev_y})
             .withColumn("step", step)
             .withColumn("n_steps", n_steps)
-            .drop("prev_x", "prev_y"))
+            .drop("prev_x", "prev_y", "chunk_prev_x", "chunk_prev_y"))
 
 
 def _forward_sum(value: str, span: int) -> Column:
-    w = Window.partitionBy(*TRAJECTORY).orderBy("frame")
+    w = Window.partitionBy(*GROUP).orderBy("frame")
     upto_end = w.rangeBetween(Window.unboundedPreceding, span)
     before = w.rangeBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(upto_end), F.lit(0)) - F.coalesce(F.sum(value).over(before), F.lit(0))
 
 
-def window_sums(players: DataFrame, span: int = WINDOW_FRAMES, exact: bool = False) -> DataFrame:
+def window_sums(players: DataFrame, span: int = WINDOW_FRAMES, exact: bool = False,
+                chunk: int | None = None) -> DataFrame:
     """Distinct trajectory rows with ``window_sum``: non-null steps in [frame, frame + span].
 
     Null when the window holds no non-null step. Exact sums are longs of
-    millionths.
+    millionths. Only rows of their own chunk are returned.
     """
-    with_steps = steps(players, exact=exact)
+    with_steps = steps(players, exact=exact, span=span, chunk=chunk)
     count = _forward_sum("n_steps", span)
-    return with_steps.withColumn("window_sum", F.when(count > 0, _forward_sum("step", span)))
+    return (with_steps.withColumn("window_sum", F.when(count > 0, _forward_sum("step", span)))
+            .where(F.col("owner")))
 
 
 def _expand_copies(rows: DataFrame) -> DataFrame:
@@ -106,11 +160,7 @@ def rolling_distance(observations: DataFrame, span: int = WINDOW_FRAMES) -> Data
 
 
 def peak_intensity(observations: DataFrame, span: int = WINDOW_FRAMES) -> DataFrame:
-    """Per trajectory with a non-null step: the largest window sum.
-
-    The aggregate groups by the trajectory key the window already
-    partitioned by, so it adds no shuffle.
-    """
+    """Per trajectory with a non-null step: the largest window sum (partial aggregation per chunk)."""
     sums = window_sums(player_observations(observations), span)
     return (sums.groupBy(*TRAJECTORY).agg(F.max("window_sum").alias("max_distance"))
             .where(F.col("max_distance").isNotNull()))
@@ -130,11 +180,17 @@ def distance_covered(observations: DataFrame) -> DataFrame:
 def most_intense_windows(observations: DataFrame, span: int = WINDOW_FRAMES) -> DataFrame:
     """(match_id, trackable_object, frame, max_distance) of every window that ties the maximum.
 
-    Sums are exact millionths, so ties are decided by integer equality.
+    Sums are exact millionths, so ties are decided by integer equality. Each
+    chunk keeps only its own best rows (a window over the partition the sums
+    already use); the trajectory maximum is then an aggregate over those few.
     """
     sums = window_sums(player_observations(observations), span, exact=True)
-    best = F.max("window_sum").over(Window.partitionBy(*TRAJECTORY))
-    return (sums.withColumn("best", best)
+    local_best = F.max("window_sum").over(Window.partitionBy(*GROUP))
+    candidates = (sums.withColumn("local_best", local_best)
+                  .where(F.col("window_sum") == F.col("local_best"))
+                  .select(*TRAJECTORY, "frame", "window_sum"))
+    best = candidates.groupBy(*TRAJECTORY).agg(F.max("window_sum").alias("best"))
+    return (_join_on_keys(candidates, best, TRAJECTORY)
             .where(F.col("window_sum") == F.col("best"))
             .select(*TRAJECTORY, "frame", from_micros(F.col("best")).alias("max_distance"))
             .distinct())

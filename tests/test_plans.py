@@ -28,7 +28,11 @@ def test_player_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<frame:bigint,match_id:string,track_id:bigint,trackable_object:bigint,x:double,y:double" in plan
 
 
-def test_intensity_windows_share_one_shuffle(spark, data_root):
+def test_trajectory_windows_are_cut_into_chunks(spark, data_root):
+    import re
     plan = _plan(jobs.peak_intensity(spark, f"{data_root}/sf0.001"))
-    # One exchange collapses copies, one partitions trajectories; the maximum reuses it.
-    assert plan.count("Exchange hashpartitioning") == 2
+    windows = re.findall(r"Window \[(?:lag|sum)\([^)]*\)[^\]]*?windowspecdefinition\(([^,]*), ([^,]*), ([^,]*),", plan)
+    row_windows = [w for w in windows if w[2].startswith("chunk")]
+    assert row_windows, "row-level windows must be partitioned by match, object and chunk"
+    # The only window partitioned by the trajectory alone runs over one row per chunk.
+    assert "lag(last" in plan
