@@ -293,11 +293,21 @@ def highest_spread_2_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 HIGHEST_SPREAD_SQL = resources.files("pitchtrace.plans").joinpath("highest_spread.sql").read_text()
 
 
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], statement: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and answer ``statement`` over them.
+
+    Spark parses, analyses and optimises the text exactly as it would the
+    same query written with the DataFrame API.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def highest_spread_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest-spread report answered as one SQL statement over named views."""
-    _t(spark, tables_dir, "trackable_object").createOrReplaceTempView("trackable_object")
-    _t(spark, tables_dir, "timeframe").createOrReplaceTempView("timeframe")
-    return spark.sql(HIGHEST_SPREAD_SQL)
+    names = ("trackable_object", "timeframe")
+    return sql_over_views(spark, {n: _t(spark, tables_dir, n) for n in names}, HIGHEST_SPREAD_SQL)
 
 
 def highest_spread_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
