@@ -77,14 +77,16 @@ def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
             .agg(F.max(F.struct(*STEP_ORDER)).alias("last")))
     previous = F.lag("last").over(Window.partitionBy(*TRAJECTORY).orderBy("chunk"))
     return (last.withColumn("previous", previous)
-            .select(*GROUP, F.col("previous")["x"].alias("chunk_prev_x"),
+            .select(*GROUP, F.col("previous")["frame"].alias("chunk_prev_frame"),
+                    F.col("previous")["x"].alias("chunk_prev_x"),
                     F.col("previous")["y"].alias("chunk_prev_y")))
 
 
 def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | None = None) -> DataFrame:
-    """Distinct trajectory rows with ``step``, ``n_steps``, ``chunk`` and ``owner``.
+    """Distinct trajectory rows with ``step``, ``gap``, ``n_steps``, ``chunk`` and ``owner``.
 
-    ``step`` is the distance from the previous row (the first copy's step);
+    ``step`` is the distance from the previous row (the first copy's step),
+    ``gap`` the frames since that row (null on a trajectory's first row);
     ``n_steps`` counts the non-null steps of the row and its copies. With
     ``exact`` the step is a whole number of millionths (long). Rows with
     ``owner`` false are copies of the first ``span`` frames of the next
@@ -105,6 +107,7 @@ def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | N
 
     w = Window.partitionBy(*GROUP).orderBy(*STEP_ORDER)
     first = F.lag("frame").over(w).isNull()
+    prev_frame = F.when(first, F.col("chunk_prev_frame")).otherwise(F.lag("frame").over(w))
     prev_x = F.when(first, F.col("chunk_prev_x")).otherwise(F.lag("x").over(w))
     prev_y = F.when(first, F.col("chunk_prev_y")).otherwise(F.lag("y").over(w))
     step = planar_distance(F.col("x"), F.col("y"), F.col("prev_x"), F.col("prev_y"))
@@ -113,10 +116,10 @@ def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | N
     has_position = F.col("x").isNotNull() & F.col("y").isNotNull()
     n_steps = (F.when(F.col("step").isNotNull(), 1).otherwise(0)
                + F.when(has_position, F.col("copies") - 1).otherwise(0)).cast("bigint")
-    return (rows.withColumns({"prev_x": prev_x, "prev_y": prev_y})
-            .withColumn("step", step)
+    return (rows.withColumns({"prev_frame": prev_frame, "prev_x": prev_x, "prev_y": prev_y})
+            .withColumns({"step": step, "gap": F.col("frame") - F.col("prev_frame")})
             .withColumn("n_steps", n_steps)
-            .drop("prev_x", "prev_y", "chunk_prev_x", "chunk_prev_y"))
+            .drop("prev_frame", "prev_x", "prev_y", "chunk_prev_frame", "chunk_prev_x", "chunk_prev_y"))
 
 
 def _forward_sum(value: str, span: int) -> Column:
@@ -177,6 +180,34 @@ def distance_covered(observations: DataFrame) -> DataFrame:
     ))
 
 
+# Speed bands in metres per second, lower bounds: the standing / walking / jogging / running /
+# high-speed running / sprinting split common in match-analysis literature (0.7, 7.2, 14.4, 19.8
+# and 25.2 km/h, rounded to 0.2, 2.0, 4.0, 5.5 and 7.0 m/s).
+SPEED_ZONES = (("standing", 0.0), ("walking", 0.2), ("jogging", 2.0), ("running", 4.0),
+               ("high_speed", 5.5), ("sprinting", 7.0))
+
+
+def speed_zones(observations: DataFrame, fps: int = FPS) -> DataFrame:
+    """Per identified player, match and speed band: steps, seconds and distance spent in it.
+
+    A step's speed is its distance over the time since the previous row
+    (frame gap / fps), so a gap in tracking spreads its straight-line
+    distance over the whole gap. Steps with no time (copies, clashes in one
+    frame) or no distance are left out.
+    """
+    players = player_observations(observations).where(F.col("trackable_object").isNotNull())
+    moved = (steps(players).where(F.col("step").isNotNull() & (F.col("gap") > 0))
+             .withColumn("speed", F.col("step") / (F.col("gap") / F.lit(float(fps)))))
+    zone = F.lit(None).cast("string")
+    for name, lower in SPEED_ZONES:
+        zone = F.when(F.col("speed") >= F.lit(lower), F.lit(name)).otherwise(zone)
+    return (moved.withColumn("zone", zone)
+            .groupBy(*TRAJECTORY, "zone")
+            .agg(F.count(F.lit(1)).alias("n_steps"),
+                 (F.sum("gap") / F.lit(float(fps))).alias("seconds"),
+                 F.sum("step").alias("distance")))
+
+
 def most_intense_windows(observations: DataFrame, span: int = WINDOW_FRAMES) -> DataFrame:
     """(match_id, trackable_object, frame, max_distance) of every window that ties the maximum.
 

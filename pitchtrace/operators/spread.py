@@ -77,6 +77,22 @@ def ranked_spread_windows(observations: DataFrame, bucket: int = BUCKET_FRAMES)
             .select("match_id", "window_id", "total_distance", "initial_frame", "final_frame", "rank"))
 
 
+def spread_trend(observations: DataFrame, bucket: int = BUCKET_FRAMES) -> DataFrame:
+    """Each bucket's spread next to the previous bucket of its match, and the change.
+
+    The previous bucket is the nearest lower window_id that holds a pair. The
+    window runs over one row per bucket, so a match contributes a few dozen
+    rows to it, however many frames it has.
+    """
+    buckets = _buckets(observations, bucket)
+    previous = Window.partitionBy("match_id").orderBy("window_id")
+    return (buckets.withColumns({"previous_window_id": F.lag("window_id").over(previous),
+                                 "previous_micros": F.lag("total_micros").over(previous)})
+            .select("match_id", "window_id", "total_distance", "previous_window_id",
+                    from_micros(F.col("previous_micros")).alias("previous_total_distance"),
+                    from_micros(F.col("total_micros") - F.col("previous_micros")).alias("change")))
+
+
 def _best_bucket(buckets: DataFrame) -> DataFrame:
     """Top bucket per match as an aggregate (largest total, nulls last, lowest window_id).
 

@@ -241,6 +241,11 @@ def distance_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.distance_covered(_t(spark, tables_dir, "trackable_object"))
 
 
+def speed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps, seconds and distance per identified player, match and speed band."""
+    return movement.speed_zones(_t(spark, tables_dir, "trackable_object"))
+
+
 def intensity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intensity.intensity_series(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "timeframe"))
 
@@ -281,6 +286,11 @@ def ranked_spread_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.ranked_spread_windows(_t(spark, tables_dir, "trackable_object"))
 
 
+def spread_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each two-minute bucket's spread next to the previous bucket's."""
+    return spread.spread_trend(_t(spark, tables_dir, "trackable_object"))
+
+
 def window_start_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.window_start_clock(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "timeframe"))
 
