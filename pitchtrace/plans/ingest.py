@@ -1,10 +1,10 @@
 """Ingest: raw tracking lines and match documents into eight flat Parquet tables.
 
 Every job validates all listed input before it writes anything: the parsed
-records are checkpointed first (to the shared ``spark.checkpoint.dir``), and
-that checkpoint fails on the first rejected line, so a bad file leaves
-earlier output untouched. The checkpoint also cuts the lineage, so each
-table is written from the parsed records without parsing JSON again.
+records are first staged as Parquet in the shared ``spark.checkpoint.dir``,
+and that write fails on the first rejected line, so a bad file leaves
+earlier output untouched. Staging also cuts the lineage, so each table is
+written from compressed columns without parsing JSON again.
 Outputs are written with Spark's overwrite, so a rerun after a stop gives
 the same tables.
 """
@@ -18,7 +18,7 @@ from pitchtrace import schemas
 from pitchtrace.operators import metadata as meta
 from pitchtrace.operators.normalize import replace_matches, timeframe_table, trackable_object_table
 from pitchtrace.operators.quality import table_shapes
-from pitchtrace.session import shared_dir
+from pitchtrace.session import stage
 from pitchtrace.sources.documents import document_schema, is_json_object, parse_documents
 from pitchtrace.sources.manifest import listed_matches, select_matches
 from pitchtrace.sources.tables import read_path, read_table, table_path
@@ -29,15 +29,13 @@ METADATA_TABLES = ("matches", "stadiums", "teams", "coaches", "competition", "pl
 _FLAT = {"trackable_object": schemas.TRACKABLE_OBJECT, "timeframe": schemas.TIMEFRAME}
 
 
-def validated_records(spark: SparkSession, manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Checkpointed frame records of the listed files; fails on any rejected line."""
-    shared_dir(spark)
-    return validated_scan(select_matches(manifest, lines)).checkpoint(eager=True)
+def validated_records(spark: SparkSession, manifest: DataFrame, lines: DataFrame, label: str) -> DataFrame:
+    """Staged frame records of the listed files; fails on any rejected line."""
+    return stage(spark, validated_scan(select_matches(manifest, lines)), f"{label}/records")
 
 
-def listed_documents(spark: SparkSession, manifest: DataFrame, documents: DataFrame) -> DataFrame:
-    """The documents named by the manifest, checkpointed; fails if one is missing or not an object."""
-    shared_dir(spark)
+def listed_documents(spark: SparkSession, manifest: DataFrame, documents: DataFrame, label: str) -> DataFrame:
+    """The documents named by the manifest, staged; fails if one is missing or not an object."""
     listed = listed_matches(manifest).select("match_id", "metadata_file")
     joined = listed.join(documents, listed["metadata_file"] == documents["file_name"], "left")
     problem = (F.when(F.col("document").isNull(), F.lit("missing"))
@@ -45,9 +43,8 @@ def listed_documents(spark: SparkSession, manifest: DataFrame, documents: DataFr
     message = F.concat(F.lit("match document "), F.col("metadata_file"), F.lit(" of match "),
                        F.col("match_id"), F.lit(": "), problem)
     checked = joined.where(F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    return (checked.select("file_name", "document")
-            .dropDuplicates(["file_name"])
-            .checkpoint(eager=True))
+    return stage(spark, checked.select("file_name", "document").dropDuplicates(["file_name"]),
+                 f"{label}/documents")
 
 
 def write_table(df: DataFrame, out_dir: str, name: str, by_match: bool = False) -> None:
@@ -84,14 +81,14 @@ def _write_metadata(docs: DataFrame, out_dir: str) -> None:
 
 def ingest_tracking(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Listed tracking files into trackable_object and timeframe; returns their shapes."""
-    records = validated_records(spark, manifest, lines)
+    records = validated_records(spark, manifest, lines, out_dir)
     _write_tracking(records, out_dir)
     return shapes_of(spark, out_dir, TRACKING_TABLES)
 
 
 def ingest_metadata(spark: SparkSession, manifest: DataFrame, documents: DataFrame, out_dir: str) -> DataFrame:
     """Listed match documents into the six metadata tables; returns their shapes."""
-    docs = listed_documents(spark, manifest, documents)
+    docs = listed_documents(spark, manifest, documents, out_dir)
     _write_metadata(docs, out_dir)
     return shapes_of(spark, out_dir, METADATA_TABLES)
 
@@ -99,8 +96,8 @@ def ingest_metadata(spark: SparkSession, manifest: DataFrame, documents: DataFra
 def ingest_matches(spark: SparkSession, manifest: DataFrame, lines: DataFrame, documents: DataFrame,
                    out_dir: str) -> DataFrame:
     """All eight tables of the listed matches; validates tracking and documents before writing."""
-    records = validated_records(spark, manifest, lines)
-    docs = listed_documents(spark, manifest, documents)
+    records = validated_records(spark, manifest, lines, out_dir)
+    docs = listed_documents(spark, manifest, documents, out_dir)
     _write_tracking(records, out_dir)
     _write_metadata(docs, out_dir)
     return shapes_of(spark, out_dir, TRACKING_TABLES + METADATA_TABLES)
@@ -113,7 +110,7 @@ def ingest_new_matches(spark: SparkSession, manifest: DataFrame, lines: DataFram
     The merged tables go to ``out_dir``, which must not be where the existing
     tables are read from.
     """
-    records = validated_records(spark, manifest, lines)
+    records = validated_records(spark, manifest, lines, out_dir)
     ids = listed_matches(manifest).select("match_id")
     write_table(replace_matches(observations, trackable_object_table(records), ids),
                 out_dir, "trackable_object", by_match=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchtrace.operators import frames as frame_ops
 from pitchtrace.operators import intensity, metadata, movement, normalize, quality, spread
 from pitchtrace.plans import ingest
-from pitchtrace.session import output_dir
+from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
 from pitchtrace.sources import tracking
 from pitchtrace.sources.manifest import select_matches as lines_of_listed
@@ -40,15 +40,13 @@ def _listed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.tracking_scan(selected, strict=True)
 
 
-def _raw_tracking(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _raw_tracking(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Observations and frame rows straight from the listed raw files, parsed once.
 
-    The parsed records are checkpointed to the shared folder, which both
+    The parsed records are staged as Parquet in the shared folder, which both
     cuts the lineage and lets the two tables share one JSON parse.
     """
-    from pitchtrace.session import shared_dir
-    shared_dir(spark)
-    records = _listed_records(spark, tables_dir).checkpoint(eager=True)
+    records = stage(spark, _listed_records(spark, tables_dir), f"{job}/{tables_dir.rstrip('/')}")
     return normalize.trackable_object_table(records), normalize.timeframe_table(records)
 
 
@@ -256,7 +254,7 @@ def most_intense_5_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_intense_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    observations, frames = _raw_tracking(spark, tables_dir)
+    observations, frames = _raw_tracking(spark, tables_dir, "most_intense_from_raw")
     return intensity.most_intense_5_minutes(observations, frames)
 
 
@@ -321,7 +319,7 @@ def highest_spread_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def highest_spread_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    observations, frames = _raw_tracking(spark, tables_dir)
+    observations, frames = _raw_tracking(spark, tables_dir, "highest_spread_from_raw")
     return spread.highest_spread_2_minutes(observations, frames)
 
 

@@ -8,10 +8,10 @@ machine-local one unless Spark runs in local mode.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "pitchtrace.output.dir"
 
@@ -72,5 +72,22 @@ def output_dir(spark: SparkSession, job_name: str) -> str:
 
 
 def staging_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run's staging data."""
-    return f"{shared_dir(spark)}/pitchtrace-staging/{label}-{uuid.uuid4().hex}"
+    """A folder under the shared folder for staged data of ``label``.
+
+    The path is fixed per label, so a rerun overwrites its own staging data
+    instead of leaving another copy behind.
+    """
+    tag = hashlib.sha1(label.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/pitchtrace-staging/{tag}"
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the staging folder of ``label`` and read it back.
+
+    This runs the plan once (any check inside it fails here, before anything
+    else is written), cuts the lineage, and lets later steps read compressed
+    columns instead of recomputing the plan.
+    """
+    path = staging_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
