@@ -72,9 +72,11 @@ def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
     aggregation); a lag over the chunks of a trajectory then hands it to the
     next non-empty chunk. This table has one row per chunk, not per frame.
     """
+    # ``copies`` rides along last in the struct: it never changes which row is last, and it
+    # makes this aggregate read the collapsed rows instead of scanning the table again.
     last = (positions.withColumn("chunk", _chunk_of(F.col("frame"), chunk))
             .groupBy(*GROUP)
-            .agg(F.max(F.struct(*STEP_ORDER)).alias("last")))
+            .agg(F.max(F.struct(*STEP_ORDER, "copies")).alias("last")))
     previous = F.lag("last").over(Window.partitionBy(*TRAJECTORY).orderBy("chunk"))
     return (last.withColumn("previous", previous)
             .select(*GROUP, F.col("previous")["frame"].alias("chunk_prev_frame"),
@@ -97,12 +99,16 @@ def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | N
         raise ValueError("a chunk must be at least one window long")
     positions = _positions(players)
     chunk_col = _chunk_of(F.col("frame"), chunk)
-    owners = positions.withColumns({"chunk": chunk_col, "owner": F.lit(True)})
-    rows = owners
     if span > 0:
-        helpers = (positions.where(F.col("frame") - chunk_col * F.lit(chunk) < F.lit(span))
-                   .withColumns({"chunk": chunk_col - 1, "owner": F.lit(False)}))
-        rows = owners.unionByName(helpers)
+        # Each row once for its own chunk, and once more as a helper of the previous
+        # chunk when it lies in the first ``span`` frames of its own.
+        in_head = F.col("frame") - chunk_col * F.lit(chunk) < F.lit(span)
+        shift = F.explode(F.when(in_head, F.array(F.lit(0), F.lit(-1))).otherwise(F.array(F.lit(0))))
+        rows = (positions.withColumn("shift", shift)
+                .withColumns({"chunk": chunk_col + F.col("shift"), "owner": F.col("shift") == 0})
+                .drop("shift"))
+    else:
+        rows = positions.withColumns({"chunk": chunk_col, "owner": F.lit(True)})
     rows = _join_on_keys(rows, _previous_rows(positions, chunk), GROUP, "left")
 
     w = Window.partitionBy(*GROUP).orderBy(*STEP_ORDER)
