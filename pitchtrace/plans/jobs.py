@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.operators import frames as frame_ops
-from pitchtrace.operators import intensity, metadata, movement, normalize, quality, spread
+from pitchtrace.operators import intensity, metadata, movement, normalize, possession, quality, spread
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
@@ -204,6 +204,11 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_preview(_t(spark, tables_dir, "trackable_object"))
 
 
+def possession_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive frame records held by the same team, per match."""
+    return possession.possession_spells(_t(spark, tables_dir, "timeframe"))
+
+
 def clock_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_ops.clock_normalize(_t(spark, tables_dir, "timeframe"))
 

@@ -66,3 +66,36 @@ def test_results_survive_repartitioning(spark, data_root):
     b = sorted((tuple(r) for r in movement.peak_intensity(shuffled).collect()), key=repr)
     assert [r[:2] for r in a] == [r[:2] for r in b]
     assert all(math.isclose(x[2], y[2], rel_tol=1e-9) for x, y in zip(a, b))
+
+
+FRAME_ROW = st.tuples(st.integers(0, 30), st.sampled_from(["1", "2"]),
+                      st.sampled_from(["home team", "away team", None]))
+
+
+def spells_by_definition(rows):
+    by_match = {}
+    for frame, match, group in rows:
+        by_match.setdefault(match, []).append((frame, group))
+    out = []
+    for match, items in by_match.items():
+        items.sort(key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+        run = []
+        for item in items + [None]:
+            if run and (item is None or item[1] != run[-1][1]):
+                if run[0][1] is not None:
+                    out.append((match, run[0][1], run[0][0], run[-1][0], len(run)))
+                run = []
+            if item is not None:
+                run.append(item)
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(FRAME_ROW, min_size=1, max_size=40), chunk=st.integers(1, 9))
+def test_chunked_possession_spells_match_definition(spark, rows, chunk):
+    from pitchtrace.operators.possession import possession_spells
+    frames = spark.createDataFrame(
+        [(f, m, None, None, g, None) + (None,) * 8 for f, m, g in rows], schemas.TIMEFRAME)
+    got = sorted(((r["match_id"], r["possession_group"], r["first_frame"], r["last_frame"], r["n_records"])
+                  for r in possession_spells(frames, chunk=chunk).collect()), key=repr)
+    assert got == spells_by_definition(rows)
