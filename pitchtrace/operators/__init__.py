@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Reports that have a reference statement."""
+def oracle_sql_names() -> list[str]:
+    """Reports that have an oracle statement."""
     folder = resources.files("pitchtrace.operators").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB statement for one report, over the input tables as views named after them."""
+def oracle_sql(name: str) -> str:
+    """The DuckDB oracle statement for one report, over the input tables as views named after them."""
     return resources.files("pitchtrace.operators").joinpath("sql", f"{name}.sql").read_text()

@@ -16,7 +16,9 @@ from pitchtrace.functions.structs import flatten
 def _field_type(schema: T.StructType, path: tuple[str, ...]) -> T.DataType:
     typ: T.DataType = schema
     for name in path:
-        typ = typ[name].dataType  # type: ignore[index]
+        if not isinstance(typ, T.StructType):
+            raise ValueError(f"{'.'.join(path)} is not a nested object path")
+        typ = typ[name].dataType
     return typ
 
 
@@ -60,7 +62,10 @@ def competition_table(parsed: DataFrame, schema: T.StructType) -> DataFrame:
 
 def players_table(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per element of players, flattened, with the document id as text in match_id."""
-    element = _field_type(schema, ("players",)).elementType  # type: ignore[attr-defined]
+    players = _field_type(schema, ("players",))
+    if not isinstance(players, T.ArrayType):
+        raise ValueError("players is not an array in these documents")
+    element = players.elementType
     exploded = parsed.select(F.col("doc")["id"].cast("string").alias("_doc_id"),
                              F.explode("doc.players").alias("p"))
     leaves = [c for c in flatten(F.col("p"), element)]

@@ -1 +1 @@
-"""Helpers for checking reports: run a reference statement in DuckDB and compare results."""
+"""Helpers for checking reports: run an oracle statement in DuckDB and compare results."""
