@@ -37,7 +37,11 @@ FPS = 10
 WINDOW_SECONDS = 300
 WINDOW_FRAMES = FPS * WINDOW_SECONDS
 CHUNK_WINDOWS = 4
-GROUP = (*TRAJECTORY, "chunk")
+# Unknown ids form one trajectory per match. Joins and windows key trajectories by a
+# non-null pair (id or 0, id is null), so plain equi-joins keep the hash partitioning
+# the windows need and no extra shuffle is planned for null-safe keys.
+TRAJECTORY_KEY = ("match_id", "object_key", "object_unknown")
+GROUP = (*TRAJECTORY_KEY, "chunk")
 
 
 def player_observations(observations: DataFrame) -> DataFrame:
@@ -46,19 +50,10 @@ def player_observations(observations: DataFrame) -> DataFrame:
 
 
 def _positions(players: DataFrame) -> DataFrame:
-    """Distinct trajectory rows with the number of exact copies of each."""
-    return players.groupBy(*TRAJECTORY, *STEP_ORDER).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where null equals null (unknown ids form one trajectory); keys kept once."""
-    lhs, rhs = left.alias("lhs"), right.alias("rhs")
-    cond = None
-    for k in keys:
-        term = F.col(f"lhs.{k}").eqNullSafe(F.col(f"rhs.{k}"))
-        cond = term if cond is None else cond & term
-    return lhs.join(rhs, cond, how).select(*[F.col(f"lhs.{c}") for c in left.columns],
-                                           *[F.col(f"rhs.{c}") for c in right.columns if c not in keys])
+    """Distinct trajectory rows with the number of exact copies of each, and the trajectory key."""
+    return (players.groupBy(*TRAJECTORY, *STEP_ORDER).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumns({"object_key": F.coalesce(F.col("trackable_object"), F.lit(0).cast("bigint")),
+                          "object_unknown": F.col("trackable_object").isNull()}))
 
 
 def _chunk_of(frame: Column, chunk: int) -> Column:
@@ -77,7 +72,7 @@ def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
     last = (positions.withColumn("chunk", _chunk_of(F.col("frame"), chunk))
             .groupBy(*GROUP)
             .agg(F.max(F.struct(*STEP_ORDER, "copies")).alias("last")))
-    previous = F.lag("last").over(Window.partitionBy(*TRAJECTORY).orderBy("chunk"))
+    previous = F.lag("last").over(Window.partitionBy(*TRAJECTORY_KEY).orderBy("chunk"))
     return (last.withColumn("previous", previous)
             .select(*GROUP, F.col("previous")["frame"].alias("chunk_prev_frame"),
                     F.col("previous")["x"].alias("chunk_prev_x"),
@@ -109,7 +104,7 @@ def steps(players: DataFrame, exact: bool = False, span: int = 0, chunk: int | N
                 .drop("shift"))
     else:
         rows = positions.withColumns({"chunk": chunk_col, "owner": F.lit(True)})
-    rows = _join_on_keys(rows, _previous_rows(positions, chunk), GROUP, "left")
+    rows = rows.join(_previous_rows(positions, chunk), list(GROUP), "left")
 
     w = Window.partitionBy(*GROUP).orderBy(*STEP_ORDER)
     first = F.lag("frame").over(w).isNull()
@@ -219,15 +214,15 @@ def most_intense_windows(observations: DataFrame, span: int = WINDOW_FRAMES) ->
 
     Sums are exact millionths, so ties are decided by integer equality. Each
     chunk keeps only its own best rows (a window over the partition the sums
-    already use); the trajectory maximum is then an aggregate over those few.
+    already use); the trajectory maximum is then a window over those few rows
+    per chunk, not over the trajectory's rows.
     """
     sums = window_sums(player_observations(observations), span, exact=True)
     local_best = F.max("window_sum").over(Window.partitionBy(*GROUP))
     candidates = (sums.withColumn("local_best", local_best)
-                  .where(F.col("window_sum") == F.col("local_best"))
-                  .select(*TRAJECTORY, "frame", "window_sum"))
-    best = candidates.groupBy(*TRAJECTORY).agg(F.max("window_sum").alias("best"))
-    return (_join_on_keys(candidates, best, TRAJECTORY)
+                  .where(F.col("window_sum") == F.col("local_best")))
+    best = F.max("window_sum").over(Window.partitionBy(*TRAJECTORY_KEY))
+    return (candidates.withColumn("best", best)
             .where(F.col("window_sum") == F.col("best"))
             .select(*TRAJECTORY, "frame", from_micros(F.col("best")).alias("max_distance"))
             .distinct())
