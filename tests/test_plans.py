@@ -31,8 +31,9 @@ def test_player_filter_reaches_the_scan(spark, data_root):
 def test_trajectory_windows_are_cut_into_chunks(spark, data_root):
     import re
     plan = _plan(jobs.peak_intensity(spark, f"{data_root}/sf0.001"))
-    windows = re.findall(r"Window \[(?:lag|sum)\([^)]*\)[^\]]*?windowspecdefinition\(([^,]*), ([^,]*), ([^,]*),", plan)
-    row_windows = [w for w in windows if w[2].startswith("chunk")]
-    assert row_windows, "row-level windows must be partitioned by match, object and chunk"
-    # The only window partitioned by the trajectory alone runs over one row per chunk.
+    specs = re.findall(r"(lag|sum)\((\w+)#\d+L?, [^)]*\)? ?windowspecdefinition\(([^)]*?)(?:ASC|DESC)", plan)
+    row_specs = [spec for fn, arg, spec in specs if arg in ("frame", "x", "y", "n_steps", "step")]
+    assert row_specs, "no row-level window found"
+    assert all("chunk" in spec for spec in row_specs), row_specs
+    # The only window over a whole trajectory runs over one row per chunk.
     assert "lag(last" in plan
