@@ -21,7 +21,7 @@ from pitchtrace.operators.quality import table_shapes
 from pitchtrace.session import stage
 from pitchtrace.sources.documents import document_schema, is_json_object, parse_documents
 from pitchtrace.sources.manifest import listed_matches, select_matches
-from pitchtrace.sources.tables import read_path, read_table, table_path
+from pitchtrace.sources.tables import read_path, table_path
 from pitchtrace.sources.tracking import validated_scan
 
 TRACKING_TABLES = ("trackable_object", "timeframe")
@@ -123,7 +123,3 @@ def parquet_roundtrip(spark: SparkSession, observations: DataFrame, frames: Data
     write_table(observations, out_dir, "trackable_object", by_match=True)
     write_table(frames, out_dir, "timeframe", by_match=True)
     return read_output(spark, out_dir, "trackable_object")
-
-
-def read_inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
