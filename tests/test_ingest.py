@@ -153,3 +153,18 @@ def test_documents_split_into_six_tables(spark):
 def test_missing_document_fails_metadata_ingest(spark, scratch_dir):
     with pytest.raises(PySparkException):
         ingest.ingest_metadata(spark, _manifest(spark, ["1", "4"]), _documents(spark, [DOC_1]), scratch_dir)
+
+
+def test_document_that_is_not_an_object_fails_metadata_ingest(spark, scratch_dir):
+    # A made-up document that is a JSON array instead of an object.
+    documents = spark.createDataFrame([("1_metadata.json", json.dumps([DOC_1]))], schemas.MATCH_DOCUMENTS)
+    with pytest.raises(PySparkException):
+        ingest.ingest_metadata(spark, _manifest(spark, ["1"]), documents, scratch_dir)
+
+
+def test_listed_documents_only_and_never_deduplicated(spark, scratch_dir):
+    doc_2 = dict(DOC_1, id=2)
+    doc_3 = dict(DOC_1, id=3)
+    shapes = {r["table_name"]: r["n_rows"] for r in ingest.ingest_metadata(
+        spark, _manifest(spark, ["1", "2", "2"]), _documents(spark, [DOC_1, doc_2, doc_3]), scratch_dir).collect()}
+    assert shapes == {"matches": 2, "stadiums": 2, "teams": 4, "coaches": 4, "competition": 2, "players": 4}
