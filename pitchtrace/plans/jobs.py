@@ -136,15 +136,15 @@ def trackable_object_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeframe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat frame rows of the listed raw files; fails on a rejected line."""
+    """Flat frame rows of the listed raw files; fails on a line without possession or corners."""
     selected = lines_of_listed(_t(spark, tables_dir, "match_manifest"), _t(spark, tables_dir, "tracking_lines"))
-    return normalize.timeframe_table(tracking.validated_scan(selected))
+    return normalize.timeframe_table(tracking.validated_scan(selected, tracking.FRAME_CHECKS))
 
 
 def image_corners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Camera corner values a..h of the listed raw records; fails on a rejected line."""
+    """Camera corner values a..h of the listed raw records; fails on a missing or short corner list."""
     selected = lines_of_listed(_t(spark, tables_dir, "match_manifest"), _t(spark, tables_dir, "tracking_lines"))
-    return normalize.image_corners(tracking.validated_scan(selected))
+    return normalize.image_corners(tracking.validated_scan(selected, tracking.CORNER_CHECKS))
 
 
 def union_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

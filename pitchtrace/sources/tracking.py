@@ -39,23 +39,30 @@ def _is_json_object(line: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
 
 
-def rejection_reason(record: Column, line: Column) -> Column:
+def rejection_reason(record: Column, line: Column, checks: tuple[str, ...] = REASONS) -> Column:
     """The first failing check of a parsed line, or null for a good line.
 
     ``not_json``: not a complete JSON object. ``bad_type``: an object whose
     fields do not fit the record schema (for example a text frame number).
     Then null frame, possession, corner list, a list of 1 to 7 corners, and
-    null data. The JSON check runs only on lines that failed to parse.
+    null data. The JSON check runs only on lines that failed to parse; the
+    others run only when named in ``checks``.
     """
     corners = record["image_corners_projection"]
     n_corners = F.size(corners)
-    return (F.when(record[CORRUPT].isNotNull(),
-                   F.when(_is_json_object(line), F.lit("bad_type")).otherwise(F.lit("not_json")))
-            .when(record["frame"].isNull(), F.lit("null_frame"))
-            .when(record["possession"].isNull(), F.lit("null_possession"))
-            .when(corners.isNull(), F.lit("null_corners"))
-            .when((n_corners >= 1) & (n_corners <= 7), F.lit("corner_count"))
-            .when(record["data"].isNull(), F.lit("null_data")))
+    tests = {
+        "null_frame": record["frame"].isNull(),
+        "null_possession": record["possession"].isNull(),
+        "null_corners": corners.isNull(),
+        "corner_count": (n_corners >= 1) & (n_corners <= 7),
+        "null_data": record["data"].isNull(),
+    }
+    reason = F.when(record[CORRUPT].isNotNull(),
+                    F.when(_is_json_object(line), F.lit("bad_type")).otherwise(F.lit("not_json")))
+    for name in REASONS[2:]:
+        if name in checks:
+            reason = reason.when(tests[name], F.lit(name))
+    return reason
 
 
 def parse_failure(record: Column, line: Column) -> Column:
@@ -95,10 +102,15 @@ def tracking_scan(selected: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def validated_scan(selected: DataFrame) -> DataFrame:
-    """As ``tracking_scan`` but every ingest check must pass, or the query fails."""
+# Checks that make a frame row impossible to build, and those a corner projection needs.
+FRAME_CHECKS = ("null_possession", "null_corners", "corner_count")
+CORNER_CHECKS = ("null_corners", "corner_count")
+
+
+def validated_scan(selected: DataFrame, checks: tuple[str, ...] = REASONS) -> DataFrame:
+    """As ``tracking_scan`` but the named checks (all ingest checks by default) must pass, or the query fails."""
     parsed = parse_records(selected)
-    parsed = fail_on(parsed, rejection_reason(F.col("record"), F.col("line")), "rejected tracking line")
+    parsed = fail_on(parsed, rejection_reason(F.col("record"), F.col("line"), checks), "rejected tracking line")
     return parsed.select(
         "match_id", "file_name", "line_no",
         *[F.col("record")[f.name].alias(f.name) for f in schemas.FRAME_RECORD.fields],

@@ -168,3 +168,18 @@ def test_listed_documents_only_and_never_deduplicated(spark, scratch_dir):
     shapes = {r["table_name"]: r["n_rows"] for r in ingest.ingest_metadata(
         spark, _manifest(spark, ["1", "2", "2"]), _documents(spark, [DOC_1, doc_2, doc_3]), scratch_dir).collect()}
     assert shapes == {"matches": 2, "stadiums": 2, "teams": 4, "coaches": 4, "competition": 2, "players": 4}
+
+
+def test_frame_and_corner_tables_fail_only_on_their_own_checks(spark):
+    lines = _lines(spark, {"1_tracking.txt": [GOOD_LINES[1], BAD_LINES["null_frame"], BAD_LINES["null_data"]]})
+    selected = select_matches(_manifest(spark, ["1"]), lines)
+    frames = normalize.timeframe_table(tracking.validated_scan(selected, tracking.FRAME_CHECKS))
+    assert sorted(r["frame"] for r in frames.collect() if r["frame"] is not None) == [0, 1]
+    assert frames.count() == 3
+    no_possession = _lines(spark, {"1_tracking.txt": [BAD_LINES["null_possession"]]})
+    corners = normalize.image_corners(tracking.validated_scan(select_matches(_manifest(spark, ["1"]), no_possession),
+                                                              tracking.CORNER_CHECKS))
+    assert corners.count() == 1
+    with pytest.raises(PySparkException):
+        normalize.timeframe_table(tracking.validated_scan(
+            select_matches(_manifest(spark, ["1"]), no_possession), tracking.FRAME_CHECKS)).collect()
