@@ -11,6 +11,8 @@ the same tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from pitchtrace.sources.manifest import listed_matches, select_matches
 from pitchtrace.sources.tables import read_path, table_path
 from pitchtrace.sources.tracking import validated_scan
 
+LOG = logging.getLogger("pitchtrace.ingest")
+
 TRACKING_TABLES = ("trackable_object", "timeframe")
 METADATA_TABLES = ("matches", "stadiums", "teams", "coaches", "competition", "players")
 _FLAT = {"trackable_object": schemas.TRACKABLE_OBJECT, "timeframe": schemas.TIMEFRAME}
@@ -60,7 +64,11 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def shapes_of(spark: SparkSession, out_dir: str, names) -> DataFrame:
-    return table_shapes({name: read_output(spark, out_dir, name) for name in names})
+    """Row and column count of each written table, read back from its files; each is logged."""
+    shapes = table_shapes({name: read_output(spark, out_dir, name) for name in names})
+    for row in shapes.collect():
+        LOG.info("%s shape: (%d, %d)", row["table_name"], row["n_rows"], row["n_cols"])
+    return shapes
 
 
 def _write_tracking(records: DataFrame, out_dir: str) -> None:

@@ -183,3 +183,13 @@ def test_frame_and_corner_tables_fail_only_on_their_own_checks(spark):
     with pytest.raises(PySparkException):
         normalize.timeframe_table(tracking.validated_scan(
             select_matches(_manifest(spark, ["1"]), no_possession), tracking.FRAME_CHECKS)).collect()
+
+
+def test_ingest_logs_every_table_shape(spark, scratch_dir, caplog):
+    import logging
+    lines = _lines(spark, {"1_tracking.txt": GOOD_LINES})
+    with caplog.at_level(logging.INFO, logger="pitchtrace.ingest"):
+        ingest.ingest_matches(spark, _manifest(spark, ["1"]), lines, _documents(spark, [DOC_1]), scratch_dir)
+    logged = [r.getMessage() for r in caplog.records if r.name == "pitchtrace.ingest"]
+    assert "trackable_object shape: (2, 7)" in logged and "timeframe shape: (2, 14)" in logged
+    assert len(logged) == 8
