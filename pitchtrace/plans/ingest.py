@@ -64,11 +64,15 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def shapes_of(spark: SparkSession, out_dir: str, names) -> DataFrame:
-    """Row and column count of each written table, read back from its files; each is logged."""
-    shapes = table_shapes({name: read_output(spark, out_dir, name) for name in names})
-    for row in shapes.collect():
+    """Row and column count of each written table, counted from its files once and logged.
+
+    The result is the handful of counted rows, so returning it does not count
+    the tables again.
+    """
+    rows = table_shapes({name: read_output(spark, out_dir, name) for name in names}).collect()
+    for row in rows:
         LOG.info("%s shape: (%d, %d)", row["table_name"], row["n_rows"], row["n_cols"])
-    return shapes
+    return spark.createDataFrame(rows, schemas.SHAPES)
 
 
 def _write_tracking(records: DataFrame, out_dir: str) -> None:
