@@ -156,31 +156,37 @@ def union_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Metadata --------------------------------------------------------------------------------------
 
 def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match document flattened into one wide row, players left out."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.matches_table(parsed, schema)
 
 
 def stadiums_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stadium object of each match document."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.stadiums_table(parsed, schema)
 
 
 def teams_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home and away team objects of each match document."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.teams_table(parsed, schema)
 
 
 def coaches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home and away coach objects of each match document."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.coaches_table(parsed, schema)
 
 
 def competition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The competition object inside each document's competition edition."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.competition_table(parsed, schema)
 
 
 def players_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per player per match document, tagged with the match id."""
     parsed, schema = _documents(spark, tables_dir)
     return metadata.players_table(parsed, schema)
 
@@ -188,19 +194,23 @@ def players_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality and inspection ------------------------------------------------------------------------
 
 def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frame keys with two or more frame records, and how many of them differ."""
     return quality.duplicate_frames(_t(spark, tables_dir, "timeframe"))
 
 
 def observation_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects observed more than once in one frame of a match."""
     return quality.observation_clashes(_t(spark, tables_dir, "trackable_object"))
 
 
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the tracking and raw input tables."""
     names = ("trackable_object", "timeframe", "tracking_lines", "match_documents", "match_manifest")
     return quality.table_shapes({n: _t(spark, tables_dir, n) for n in names})
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 30 observations in a fixed total order."""
     return quality.table_preview(_t(spark, tables_dir, "trackable_object"))
 
 
@@ -210,14 +220,17 @@ def possession_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clock_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frame's clock cut to whole seconds."""
     return frame_ops.clock_normalize(_t(spark, tables_dir, "timeframe"))
 
 
 def clock_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frame's clock plus 120 s, and cut to whole seconds plus 300 s."""
     return frame_ops.clock_shift(_t(spark, tables_dir, "timeframe"))
 
 
 def observations_with_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations left-joined with their frame records."""
     return frame_ops.observations_with_frame(_t(spark, tables_dir, "trackable_object"),
                                              _t(spark, tables_dir, "timeframe"))
 
@@ -225,22 +238,27 @@ def observations_with_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Movement --------------------------------------------------------------------------------------
 
 def player_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations without a height value."""
     return movement.player_observations(_t(spark, tables_dir, "trackable_object"))
 
 
 def step_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player row, the distance from the previous row of its trajectory."""
     return movement.step_distance(_t(spark, tables_dir, "trackable_object"))
 
 
 def rolling_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player row, the distance covered in the following 3000 frames."""
     return movement.rolling_distance(_t(spark, tables_dir, "trackable_object"))
 
 
 def peak_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and match, the largest five-minute distance."""
     return movement.peak_intensity(_t(spark, tables_dir, "trackable_object"))
 
 
 def distance_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identified player and match, total distance, rows and frame span."""
     return movement.distance_covered(_t(spark, tables_dir, "trackable_object"))
 
 
@@ -250,15 +268,18 @@ def speed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intensity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player row, its whole-second clock, position and five-minute distance."""
     return intensity.intensity_series(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "timeframe"))
 
 
 def most_intense_5_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and match, the most intense five minutes with start and end clocks."""
     return intensity.most_intense_5_minutes(_t(spark, tables_dir, "trackable_object"),
                                             _t(spark, tables_dir, "timeframe"))
 
 
 def most_intense_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most intense five minutes computed straight from the listed raw files."""
     observations, frames = _raw_tracking(spark, tables_dir, "most_intense_from_raw")
     return intensity.most_intense_5_minutes(observations, frames)
 
@@ -278,14 +299,17 @@ def intensity_with_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Spread ----------------------------------------------------------------------------------------
 
 def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of objects in each frame with their distance."""
     return spread.pairwise_distances(_t(spark, tables_dir, "trackable_object"))
 
 
 def spread_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed pairwise distance per match and two-minute bucket."""
     return spread.spread_by_window(_t(spark, tables_dir, "trackable_object"))
 
 
 def ranked_spread_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each match's two-minute buckets ranked by spread."""
     return spread.ranked_spread_windows(_t(spark, tables_dir, "trackable_object"))
 
 
@@ -295,10 +319,12 @@ def spread_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_start_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and nominal end clock of every two-minute bucket."""
     return spread.window_start_clock(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "timeframe"))
 
 
 def highest_spread_2_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match, the two-minute bucket with the largest spread, with clocks."""
     return spread.highest_spread_2_minutes(_t(spark, tables_dir, "trackable_object"),
                                            _t(spark, tables_dir, "timeframe"))
 
@@ -324,6 +350,7 @@ def highest_spread_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def highest_spread_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest-spread two minutes computed straight from the listed raw files."""
     observations, frames = _raw_tracking(spark, tables_dir, "highest_spread_from_raw")
     return spread.highest_spread_2_minutes(observations, frames)
 
