@@ -61,7 +61,7 @@ def _chunk_of(frame: Column, chunk: int) -> Column:
 
 
 def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
-    """Per (match_id, trackable_object, chunk): x and y of the last row before the chunk.
+    """Per trajectory key and chunk: frame, x and y of the last row before the chunk.
 
     The last row of each chunk is a max over the ordering struct (partial
     aggregation); a lag over the chunks of a trajectory then hands it to the
