@@ -135,3 +135,20 @@ def parquet_roundtrip(spark: SparkSession, observations: DataFrame, frames: Data
     write_table(observations, out_dir, "trackable_object", by_match=True)
     write_table(frames, out_dir, "timeframe", by_match=True)
     return read_output(spark, out_dir, "trackable_object")
+
+
+def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
+                             table_dir: str) -> DataFrame:
+    """Replace the listed matches inside the match-partitioned tables at ``table_dir``.
+
+    Spark's dynamic partition overwrite rewrites only the ``match_id`` folders
+    that receive new rows, so the cost follows the new files, not the table.
+    A listed match whose new file yields no observations keeps its old
+    observation folder (nothing is written there); ``ingest_new_matches``
+    rewrites the whole table and has no such gap. Returns the observations.
+    """
+    records = validated_records(spark, manifest, lines, table_dir)
+    for name, build in (("trackable_object", trackable_object_table), ("timeframe", timeframe_table)):
+        (build(records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("match_id").parquet(table_path(table_dir, name)))
+    return read_output(spark, table_dir, "trackable_object")

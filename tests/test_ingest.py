@@ -193,3 +193,16 @@ def test_ingest_logs_every_table_shape(spark, scratch_dir, caplog):
     logged = [r.getMessage() for r in caplog.records if r.name == "pitchtrace.ingest"]
     assert "trackable_object shape: (2, 7)" in logged and "timeframe shape: (2, 14)" in logged
     assert len(logged) == 8
+
+
+def test_in_place_replacement_touches_only_listed_matches(spark, scratch_dir):
+    import os
+    existing = spark.createDataFrame([(5, "1", 1, 11, 9.0, 9.0, None), (5, "2", 1, 11, 1.0, 1.0, None)],
+                                     schemas.TRACKABLE_OBJECT)
+    ingest.write_table(existing, scratch_dir, "trackable_object", by_match=True)
+    untouched = sorted(os.listdir(f"{scratch_dir}/trackable_object.parquet/match_id=2"))
+    lines = _lines(spark, {"1_tracking.txt": GOOD_LINES})
+    result = ingest.replace_matches_in_place(spark, _manifest(spark, ["1"]), lines, scratch_dir)
+    rows = sorted(tuple(r) for r in result.select("match_id", "frame", "x").collect())
+    assert rows == [("1", 1, 0.0), ("1", 1, 3.0), ("2", 5, 1.0)]
+    assert sorted(os.listdir(f"{scratch_dir}/trackable_object.parquet/match_id=2")) == untouched
