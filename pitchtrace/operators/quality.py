@@ -55,3 +55,31 @@ def table_preview(observations: DataFrame, n: int = 30) -> DataFrame:
     """The first ``n`` observations in a total order (nulls first); a top-k, not a full sort."""
     return (observations.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
             .select(*[f.name for f in schemas.TRACKABLE_OBJECT.fields]))
+
+
+def tracking_coverage(observations: DataFrame, frames: DataFrame) -> DataFrame:
+    """Per match: frame records, distinct frames, frames with a tracked object, observations.
+
+    ``objects_per_frame`` is observations over frames with an observation.
+    Distinct frames are counted by grouping on (match_id, frame) first, with
+    map-side partial aggregation, so no match has to meet in one task. A match
+    present in only one table still gives a row, its other counts 0.
+    """
+    frame_side = (frames.groupBy("match_id", "frame").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("match_id").agg(F.sum("n").alias("n_frame_records"),
+                                           F.count(F.lit(1)).alias("n_frames"),
+                                           F.min("frame").alias("first_frame"),
+                                           F.max("frame").alias("last_frame")))
+    object_side = (observations.groupBy("match_id", "frame").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("match_id").agg(F.count(F.lit(1)).alias("n_frames_with_objects"),
+                                            F.sum("n").alias("n_observations")))
+    joined = frame_side.join(object_side, "match_id", "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "match_id",
+        F.coalesce("n_frame_records", zero).alias("n_frame_records"),
+        F.coalesce("n_frames", zero).alias("n_frames"),
+        F.coalesce("n_frames_with_objects", zero).alias("n_frames_with_objects"),
+        F.coalesce("n_observations", zero).alias("n_observations"),
+        (F.col("n_observations") / F.col("n_frames_with_objects")).alias("objects_per_frame"),
+        "first_frame", "last_frame")

@@ -203,6 +203,11 @@ def observation_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.observation_clashes(_t(spark, tables_dir, "trackable_object"))
 
 
+def tracking_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match, how much of it the tracker captured: frames, frames with objects, observations."""
+    return quality.tracking_coverage(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "timeframe"))
+
+
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of the tracking and raw input tables."""
     names = ("trackable_object", "timeframe", "tracking_lines", "match_documents", "match_manifest")

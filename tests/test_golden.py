@@ -177,3 +177,11 @@ def test_translation_leaves_spread_unchanged(spark):
     moved = obs.withColumn("x", F.col("x") + 17).withColumn("y", F.col("y") - 5)
     assert (_rows(spread.spread_by_window(obs), "match_id", "window_id", "total_distance")
             == _rows(spread.spread_by_window(moved), "match_id", "window_id", "total_distance"))
+
+
+def test_coverage_keeps_matches_seen_in_one_table_only(spark):
+    from pitchtrace.operators.quality import tracking_coverage
+    obs = observations(spark, "match_id,frame,trackable_object,x,y\n1,3,1,0,0\n1,3,2,1,1\n1,5,1,0,0\n")
+    frame_rows = frames(spark, "match_id,frame,timestamp\n2,0,\n2,0,\n2,1,00:00:00.00\n")
+    rows = {r["match_id"]: tuple(r)[1:] for r in tracking_coverage(obs, frame_rows).collect()}
+    assert rows == {"1": (0, 0, 2, 3, 1.5, None, None), "2": (3, 2, 0, 0, None, 0, 1)}
