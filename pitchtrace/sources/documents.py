@@ -8,7 +8,7 @@ other field adds a column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,6 @@ def metadata_scan(documents: DataFrame) -> DataFrame:
     return parsed.select("file_name", *[F.col("doc")[f.name].alias(f.name) for f in schema.fields])
 
 
-def is_json_object(text) -> object:
-    """True when the text is one JSON object."""
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object, false otherwise (also for null text)."""
     return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
