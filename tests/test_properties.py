@@ -99,3 +99,21 @@ def test_chunked_possession_spells_match_definition(spark, rows, chunk):
     got = sorted(((r["match_id"], r["possession_group"], r["first_frame"], r["last_frame"], r["n_records"])
                   for r in possession_spells(frames, chunk=chunk).collect()), key=repr)
     assert got == spells_by_definition(rows)
+
+
+def test_default_chunks_across_a_long_gap(spark):
+    # One player seen every 100 frames, unseen for 24 000 frames (two empty chunks), with a repeated row.
+    frames_seen = [f for f in range(0, 45_000, 100) if not 13_000 <= f < 37_000]
+    rows = [(f, "9", 1, 7, float(f % 700) / 10, float(f % 300) / 10) for f in frames_seen]
+    rows.append(rows[5])
+    players = spark.createDataFrame([r + (None,) for r in rows], schemas.TRACKABLE_OBJECT)
+    got = {(r["match_id"], r["trackable_object"], r["frame"]): r["window_sum"]
+           for r in movement.window_sums(players).collect()}
+    want = brute_force(rows, movement.WINDOW_FRAMES)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert (got[key] is None) == (value is None), key
+        if value is not None:
+            assert math.isclose(got[key], value, rel_tol=1e-9, abs_tol=1e-9), key
+    steps = {r["frame"]: r["step"] for r in movement.steps(players).collect()}
+    assert steps[37_000] is not None  # the step across the gap comes from the last row before it
