@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.session import shared_dir
@@ -21,6 +23,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path of a folder that doesn't exist yet, in the cluster's shared folder, for files that a job writes."""
+    return f"{shared_dir(spark)}/{label}-{uuid4().hex}"
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged.
 

@@ -64,9 +64,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"),
         F.transform(chunks(F.col("text")), lambda c: chunk_id(c, salt)).alias("recipe"),
         F.sha2("text", 256).alias("text_sha256")))
-    groups = (recipes.groupBy("recipe")
-              .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row_no")).alias("last"))
-              .filter("group_size > 1"))  # a text that occurs once needs no partner in the join
+    # A text that occurs once needs no partner in the join. The groups are kept first, so that the join gets both
+    # sides as plain shuffles and Spark can split the rows of a very large group.
+    groups = checkpointed(recipes.groupBy("recipe")
+                          .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row_no")).alias("last"))
+                          .filter("group_size > 1"))
     return recipes.join(groups, "recipe", "left").select(
         "row.*",
         F.when(F.col("last").isNull(), F.col("id")).otherwise(F.col("last.id")).alias("keep_id"),

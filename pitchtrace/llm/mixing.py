@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import running_total
+from pitchtrace.llm.common import broadcast_if_small, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = F.col("rank") - F.col("first")
     copies = F.floor((place + 1) * each + start) - F.floor(place * each + start)
-    return (ranked.join(named, F.col("source").eqNullSafe(F.col("name")))
+    return (ranked.join(broadcast_if_small(named), F.col("source").eqNullSafe(F.col("name")))
             .withColumn("copies", copies)
             .select("row.*", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm import exact_dedup, language, mixing, packing, sharding, simhash, token_counts
+from pitchtrace.llm import exact_dedup, language, mixing, packing, sharding, simhash, token_counts, token_files, warc
+from pitchtrace.llm.common import broadcast_if_small, checkpointed, new_folder
 from pitchtrace.llm.tokens import tokenizer_json
 
 END_ID = 2
@@ -34,6 +35,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
 
 
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in freshly written archives says."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(_documents(spark, tables_dir, "doc_id", "text"), shingle_words=4, distance=4)
@@ -56,6 +64,19 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(_documents(spark, tables_dir, "doc_id", "text"), tokenizer_json("byte_bpe_50k.json"))
 
 
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in freshly written token files, as read back from them."""
+    folder = new_folder(spark, "token-files")
+    token_files.write_token_files(_documents(spark, tables_dir, "doc_id", "text"), folder,
+                                  tokenizer_json("byte_bpe_50k.json"), END_ID)
+    read = checkpointed(token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (read.groupBy("file").agg(F.sum("tokens").alias("tokens"))
+             .select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")))
+    return read.join(broadcast_if_small(files), "file").select(
+        "doc_id", (F.col("base") + F.col("before")).alias("start"), F.col("tokens").alias("n_tokens"), "ids_crc32")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard and a slot for every document; shards differ by one document at most."""
     docs = _documents(spark, tables_dir, "doc_id", "text", "source").select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import running_total
+from pitchtrace.llm.common import broadcast_if_small, running_total
 
 
 def interleaved_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -28,7 +28,7 @@ def interleaved_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame
         F.min("rank").alias("first"), F.count(F.lit(1)).alias("rows"))
     share = (F.col("rank") - F.col("first") + 0.5) / F.col("rows")
     placed = running_total(
-        ranked.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
+        ranked.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name"))).select(
             "row", "source", "shuffle", "id", share.alias("share")),
         ["share", "source", "shuffle", "id"], F.lit(1), "place")
     total = placed.count()
