@@ -14,9 +14,9 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 512
 IDS = 1 << 16
-SLOTS = 1024  # remembered followers per block and order
+SLOTS = 256  # remembered followers per block and order
 WEIGHT_BITS = 12
 RIGHT, LEAST, RATE = 2000, 16, 4  # a prediction's weight moves towards RIGHT or 0, and LEAST is added
 SHARE_BITS = 18  # the order-0 shares of all ids sum up to one in this many bits
@@ -104,7 +104,7 @@ def decode(coded: list[bytes], checks: list[int], count: int, parts: np.ndarray)
     words = np.zeros((blocks, max(map(len, coded), default=0) // 4 + 2), U)
     for row, data in zip(words, coded):
         row[:len(data) // 4] = np.frombuffer(data, "<u4")
-    owner = np.repeat(np.arange(IDS), parts)
+    owner = np.repeat(np.arange(IDS, dtype=np.uint16), parts)
     starts, parts = (parts.cumsum() - parts).astype(U), parts.astype(U)
     state, used, last = _Blocks(blocks), np.full(blocks, 2), words.shape[1] - 1
     above = words[:, 0] << WORD | words[:, 1]  # how far the code lies above the interval's start

@@ -22,7 +22,7 @@ from pitchtrace.llm.tokens import text_groups, word_encoder
 
 HEADER = struct.Struct("<4sIIQII")  # magic, file number, documents, ids, blocks, bytes of the first table
 MAGIC = b"TIDS"
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 2_000_000
 NO_ID = -(1 << 63)
 ROWS = "file int, doc_id long, before long, tokens long, ids binary"
 

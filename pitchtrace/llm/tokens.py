@@ -23,7 +23,7 @@ OTHER_BLANKS = "\t\r\v\f\x1c\x1d\x1e\x1f"
 OTHER_BLANK = re.compile(r"[^\S \n]")
 CUT = "\0"
 BYTE_SPACE = "\u0120"  # how byte-level vocabularies write a space
-SIGNS = (".", ",", "!", "?", ":", ";")
+SIGNS = ".,!?:;"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -98,7 +98,7 @@ class WordEncoder:
 
     def _encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces and how many each has. Plain words are encoded as one text, which is much faster."""
-        marks = np.fromiter(map(self._marks, new), np.int64, len(new))
+        marks = np.array(self._marks(new), np.int64)
         plain, rest = np.flatnonzero(marks), np.flatnonzero(marks == 0)
         text = "".join(map(new.__getitem__, plain.tolist()))
         found = [np.array(self._batch([text])[0], np.uint32)] if len(plain) else []
@@ -121,18 +121,15 @@ class WordEncoder:
     def _batch(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _marks(self, piece: str) -> int:
-        """How many ids of a plain word carry the mark of a word's edge; 0 if the piece isn't one.
+    def _marks(self, new: list[str]) -> list[int]:
+        """How many ids of each plain word carry the mark of a word's edge; 0 if the piece isn't one.
 
         With word ends, letters and one closing sign after them end one word each. Otherwise the only space of
         the piece, its first character, marks its first id.
         """
-        if piece[:1] != " " or "<|" in piece:
-            return 0
-        word = piece[1:]
         if not self.suffix:
-            return int(len(word.split()) == 1 and not word[0].isspace() and not word[-1].isspace())
-        return 1 if word.isalpha() else 2 * (word[-1:] in SIGNS and word[:-1].isalpha())
+            return [p[:1] == " " and p.count(" ") == 1 and not p[-1].isspace() for p in new]
+        return [p[:1] == " " and (p[1:].isalpha() or 2 * (p[-1] in SIGNS and p[1:-1].isalpha())) for p in new]
 
     def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.numbers) > self.max_pieces:
