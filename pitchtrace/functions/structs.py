@@ -90,7 +90,8 @@ def variant_schema_to_type(text: str) -> T.DataType:
 def merge_types(declared: T.DataType | None, inferred: T.DataType | None) -> T.DataType:
     """Declared fields keep their order and type; inferred fields are appended.
 
-    A declared leaf that is text in any document becomes text. Types still
+    A declared leaf that is text in any document becomes text, and a whole
+    number that has a fraction in any document becomes a double. Types still
     unknown (always null) become text.
     """
     if declared is None:
@@ -107,6 +108,8 @@ def merge_types(declared: T.DataType | None, inferred: T.DataType | None) -> T.D
         return T.ArrayType(merge_types(declared.elementType, inferred.elementType))
     if isinstance(inferred, T.StringType) and not isinstance(declared, (T.StructType, T.ArrayType)):
         return T.StringType()
+    if isinstance(declared, T.LongType) and isinstance(inferred, (T.DoubleType, T.DecimalType)):
+        return T.DoubleType()
     return declared
 
 

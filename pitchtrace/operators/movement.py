@@ -37,11 +37,13 @@ FPS = 10
 WINDOW_SECONDS = 300
 WINDOW_FRAMES = FPS * WINDOW_SECONDS
 CHUNK_WINDOWS = 4
-# Unknown ids form one trajectory per match. Joins and windows key trajectories by a
-# non-null pair (id or 0, id is null), so plain equi-joins keep the hash partitioning
-# the windows need and no extra shuffle is planned for null-safe keys.
-TRAJECTORY_KEY = ("match_id", "object_key", "object_unknown")
+# Unknown ids form one trajectory per match. Joins and windows key trajectories by
+# non-null pairs (id or a filler, id is null), so plain equi-joins keep the hash partitioning
+# the windows need, and no side of a join gets a filter that would keep Spark from
+# reusing the shuffle of the other.
+TRAJECTORY_KEY = ("match_key", "match_unknown", "object_key", "object_unknown")
 GROUP = (*TRAJECTORY_KEY, "chunk")
+NAN_STEP = 1 << 40
 
 
 def player_observations(observations: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def player_observations(observations: DataFrame) -> DataFrame:
 def _positions(players: DataFrame) -> DataFrame:
     """Distinct trajectory rows with the number of exact copies of each, and the trajectory key."""
     return (players.groupBy(*TRAJECTORY, *STEP_ORDER).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumns({"object_key": F.coalesce(F.col("trackable_object"), F.lit(0).cast("bigint")),
+            .withColumns({"match_key": F.coalesce(F.col("match_id"), F.lit("")),
+                          "match_unknown": F.col("match_id").isNull(),
+                          "object_key": F.coalesce(F.col("trackable_object"), F.lit(0).cast("bigint")),
                           "object_unknown": F.col("trackable_object").isNull()}))
 
 
@@ -68,7 +72,7 @@ def _previous_rows(positions: DataFrame, chunk: int) -> DataFrame:
     next non-empty chunk. This table has one row per chunk, not per frame.
     """
     # ``copies`` rides along last in the struct: it never changes which row is last, and it
-    # makes this aggregate read the collapsed rows instead of scanning the table again.
+    # makes this aggregate read the same collapsed rows as the other side of the join, shuffled once.
     last = (positions.withColumn("chunk", _chunk_of(F.col("frame"), chunk))
             .groupBy(*GROUP)
             .agg(F.max(F.struct(*STEP_ORDER, "copies")).alias("last")))
@@ -138,9 +142,17 @@ def window_sums(players: DataFrame, span: int = WINDOW_FRAMES, exact: bool = Fal
     millionths. Only rows of their own chunk are returned.
     """
     with_steps = steps(players, exact=exact, span=span, chunk=chunk)
-    count = _forward_sum("n_steps", span)
-    return (with_steps.withColumn("window_sum", F.when(count > 0, _forward_sum("step", span)))
-            .where(F.col("owner")))
+    if exact:
+        total = F.when(_forward_sum("n_steps", span) > 0, _forward_sum("step", span))
+        return with_steps.withColumn("window_sum", total).where(F.col("owner"))
+    # A NaN would stay in a running sum for good. NaN steps are left out of it and counted above
+    # the bits that count steps, so only windows that hold one are NaN.
+    unknown = F.isnan("step")
+    counted = with_steps.withColumns({"finite": F.when(~unknown, F.col("step")),
+                                      "seen": F.col("n_steps") + F.when(unknown, F.lit(NAN_STEP)).otherwise(F.lit(0))})
+    seen = _forward_sum("seen", span)
+    total = F.when(seen >= NAN_STEP, F.lit(float("nan"))).when(seen > 0, _forward_sum("finite", span))
+    return counted.withColumn("window_sum", total).where(F.col("owner")).drop("finite", "seen")
 
 
 def _expand_copies(rows: DataFrame) -> DataFrame:

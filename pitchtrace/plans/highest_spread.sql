@@ -48,12 +48,12 @@ shifted AS (
            b.initial_frame,
            b.final_frame,
            c.clock AS initial_timestamp,
-           CASE WHEN c.clock RLIKE '^[0-9]{2,}:[0-5][0-9]:[0-5][0-9][.][0-9]{2}$'
-                THEN ((TRY_CAST(split_part(c.clock, ':', 1) AS BIGINT) * 60
-                       + CAST(split_part(c.clock, ':', 2) AS BIGINT)) * 60
-                      + CAST(substr(split_part(c.clock, ':', 3), 1, 2) AS BIGINT)) * 100
-                     + CAST(substr(split_part(c.clock, ':', 3), 4, 2) AS BIGINT) + 12000
-           END AS end_centis
+           CASE WHEN c.clock RLIKE '^[0-9]{2,}:[0-5][0-9]:[0-5][0-9][.][0-9]{2}\\z'
+                THEN (TRY_CAST(substr(c.clock, -8, 2) AS INT) * 60 + TRY_CAST(substr(c.clock, -5, 2) AS INT) + 120) * 100
+                     + TRY_CAST(substr(c.clock, -2, 2) AS INT)
+           END AS end_centis,
+           split_part(c.clock, ':', 1) AS hours,
+           regexp_replace(split_part(c.clock, ':', 1), '9+$', '') AS kept_hours
     FROM best b
     LEFT JOIN clocks c
       ON c.match_id = b.match_id
@@ -66,11 +66,18 @@ SELECT match_id,
        final_frame,
        initial_timestamp,
        CASE WHEN end_centis IS NOT NULL
-            THEN format_string('%02d:%02d:%02d.%02d',
-                               CAST(FLOOR(end_centis / 360000) AS BIGINT),
-                               CAST(FLOOR((end_centis % 360000) / 6000) AS BIGINT),
-                               CAST(FLOOR((end_centis % 6000) / 100) AS BIGINT),
-                               end_centis % 100)
+            THEN concat(
+                regexp_replace(
+                    CASE WHEN end_centis < 360000 THEN hours
+                         ELSE concat(CASE WHEN kept_hours = '' THEN '1'
+                                          ELSE concat(left(kept_hours, length(kept_hours) - 1),
+                                                      TRY_CAST(right(kept_hours, 1) AS INT) + 1) END,
+                                     repeat('0', length(hours) - length(kept_hours)))
+                    END, '^0+(?=[0-9]{2})', ''),
+                format_string(':%02d:%02d.%02d',
+                              CAST(FLOOR((end_centis % 360000) / 6000) AS INT),
+                              CAST(FLOOR((end_centis % 6000) / 100) AS INT),
+                              end_centis % 100))
        END AS final_timestamp
 FROM shifted
 ORDER BY match_id, window_id, initial_timestamp

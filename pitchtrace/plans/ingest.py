@@ -1,7 +1,7 @@
 """Ingest: raw tracking lines and match documents into eight flat Parquet tables.
 
 Every job validates all listed input before it writes anything: the parsed
-records are first staged as Parquet in the shared ``spark.checkpoint.dir``,
+records are first staged in the shared ``spark.checkpoint.dir``,
 and that write fails on the first rejected line, so a bad file leaves
 earlier output untouched. Staging also cuts the lineage, so each table is
 written from compressed columns without parsing JSON again.
@@ -20,8 +20,9 @@ from pitchtrace import schemas
 from pitchtrace.operators import metadata as meta
 from pitchtrace.operators.normalize import replace_matches, timeframe_table, trackable_object_table
 from pitchtrace.operators.quality import table_shapes
+from pitchtrace.functions.json_text import is_json_object
 from pitchtrace.session import stage
-from pitchtrace.sources.documents import document_schema, is_json_object, parse_documents
+from pitchtrace.sources.documents import document_schema, parse_documents
 from pitchtrace.sources.manifest import listed_matches, select_matches
 from pitchtrace.sources.tables import read_path, table_path
 from pitchtrace.sources.tracking import validated_scan
@@ -33,12 +34,12 @@ METADATA_TABLES = ("matches", "stadiums", "teams", "coaches", "competition", "pl
 _FLAT = {"trackable_object": schemas.TRACKABLE_OBJECT, "timeframe": schemas.TIMEFRAME}
 
 
-def validated_records(spark: SparkSession, manifest: DataFrame, lines: DataFrame, label: str) -> DataFrame:
+def validated_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Staged frame records of the listed files; fails on any rejected line."""
-    return stage(spark, validated_scan(select_matches(manifest, lines)), f"{label}/records")
+    return stage(validated_scan(select_matches(manifest, lines)))
 
 
-def listed_documents(spark: SparkSession, manifest: DataFrame, documents: DataFrame, label: str) -> DataFrame:
+def listed_documents(manifest: DataFrame, documents: DataFrame) -> DataFrame:
     """The documents named by the manifest, staged; fails if one is missing or not an object."""
     listed = listed_matches(manifest).select("match_id", "metadata_file")
     joined = listed.join(documents, listed["metadata_file"] == documents["file_name"], "left")
@@ -47,12 +48,17 @@ def listed_documents(spark: SparkSession, manifest: DataFrame, documents: DataFr
     message = F.concat(F.lit("match document "), F.col("metadata_file"), F.lit(" of match "),
                        F.col("match_id"), F.lit(": "), problem)
     checked = joined.where(F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    return stage(spark, checked.select("file_name", "document").dropDuplicates(["file_name"]),
-                 f"{label}/documents")
+    return stage(checked.select("file_name", "document").dropDuplicates(["file_name"]))
 
 
 def write_table(df: DataFrame, out_dir: str, name: str, by_match: bool = False) -> None:
-    """Write ``<out_dir>/<name>.parquet``, replacing earlier output; one folder per match if asked."""
+    """Write ``<out_dir>/<name>.parquet``, replacing earlier output; one folder per match if asked.
+
+    For folders per match the rows are first brought together by match, so that a match has few files; Spark
+    spreads a very large match over several tasks.
+    """
+    if by_match:
+        df = df.hint("rebalance", "match_id")
     writer = df.write.mode("overwrite")
     if by_match:
         writer = writer.partitionBy("match_id")
@@ -93,14 +99,14 @@ def _write_metadata(docs: DataFrame, out_dir: str) -> None:
 
 def ingest_tracking(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Listed tracking files into trackable_object and timeframe; returns their shapes."""
-    records = validated_records(spark, manifest, lines, out_dir)
+    records = validated_records(manifest, lines)
     _write_tracking(records, out_dir)
     return shapes_of(spark, out_dir, TRACKING_TABLES)
 
 
 def ingest_metadata(spark: SparkSession, manifest: DataFrame, documents: DataFrame, out_dir: str) -> DataFrame:
     """Listed match documents into the six metadata tables; returns their shapes."""
-    docs = listed_documents(spark, manifest, documents, out_dir)
+    docs = listed_documents(manifest, documents)
     _write_metadata(docs, out_dir)
     return shapes_of(spark, out_dir, METADATA_TABLES)
 
@@ -108,8 +114,8 @@ def ingest_metadata(spark: SparkSession, manifest: DataFrame, documents: DataFra
 def ingest_matches(spark: SparkSession, manifest: DataFrame, lines: DataFrame, documents: DataFrame,
                    out_dir: str) -> DataFrame:
     """All eight tables of the listed matches; validates tracking and documents before writing."""
-    records = validated_records(spark, manifest, lines, out_dir)
-    docs = listed_documents(spark, manifest, documents, out_dir)
+    records = validated_records(manifest, lines)
+    docs = listed_documents(manifest, documents)
     _write_tracking(records, out_dir)
     _write_metadata(docs, out_dir)
     return shapes_of(spark, out_dir, TRACKING_TABLES + METADATA_TABLES)
@@ -122,7 +128,7 @@ def ingest_new_matches(spark: SparkSession, manifest: DataFrame, lines: DataFram
     The merged tables go to ``out_dir``, which must not be where the existing
     tables are read from.
     """
-    records = validated_records(spark, manifest, lines, out_dir)
+    records = validated_records(manifest, lines)
     ids = listed_matches(manifest).select("match_id")
     write_table(replace_matches(observations, trackable_object_table(records), ids),
                 out_dir, "trackable_object", by_match=True)
@@ -147,7 +153,7 @@ def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: Da
     observation folder (nothing is written there); ``ingest_new_matches``
     rewrites the whole table and has no such gap. Returns the observations.
     """
-    records = validated_records(spark, manifest, lines, table_dir)
+    records = validated_records(manifest, lines)
     for name, build in (("trackable_object", trackable_object_table), ("timeframe", timeframe_table)):
         (build(records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("match_id").parquet(table_path(table_dir, name)))

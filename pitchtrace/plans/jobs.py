@@ -40,13 +40,13 @@ def _listed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.tracking_scan(selected, strict=True)
 
 
-def _raw_tracking(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+def _raw_tracking(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Observations and frame rows straight from the listed raw files, parsed once.
 
-    The parsed records are staged as Parquet in the shared folder, which both
-    cuts the lineage and lets the two tables share one JSON parse.
+    The parsed records are kept in the shared folder, which both cuts the
+    lineage and lets the two tables share one JSON parse.
     """
-    records = stage(spark, _listed_records(spark, tables_dir), f"{job}/{tables_dir.rstrip('/')}")
+    records = stage(_listed_records(spark, tables_dir))
     return normalize.trackable_object_table(records), normalize.timeframe_table(records)
 
 
@@ -92,8 +92,9 @@ def ingest_new_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tracking_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the tracking-lines table through the continuous ingest; the observations it appended."""
     out = _out(spark, "tracking_stream_ingest", tables_dir)
-    query = tracking_stream.start(spark, tables_dir, f"{out}/tables", f"{out}/checkpoint",
-                                  file_glob="tracking_lines.parquet")
+    # The pattern matches the table whether it is one file or a folder of them.
+    query = tracking_stream.start(spark, f"{tables_dir.rstrip('/')}/tracking_lines.parque[t]",
+                                  f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return tracking_stream.read_stream_output(spark, f"{out}/tables", "trackable_object")
 
@@ -285,7 +286,7 @@ def most_intense_5_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_intense_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most intense five minutes computed straight from the listed raw files."""
-    observations, frames = _raw_tracking(spark, tables_dir, "most_intense_from_raw")
+    observations, frames = _raw_tracking(spark, tables_dir)
     return intensity.most_intense_5_minutes(observations, frames)
 
 
@@ -356,7 +357,7 @@ def highest_spread_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def highest_spread_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest-spread two minutes computed straight from the listed raw files."""
-    observations, frames = _raw_tracking(spark, tables_dir, "highest_spread_from_raw")
+    observations, frames = _raw_tracking(spark, tables_dir)
     return spread.highest_spread_2_minutes(observations, frames)
 
 

@@ -8,7 +8,6 @@ machine-local one unless Spark runs in local mode.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -42,24 +42,24 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder: ``spark.checkpoint.dir``.
-
-    When it is unset and Spark runs in local mode, a fresh temporary folder
-    is created and registered as the checkpoint folder, so later calls share
-    it. On a cluster an unset folder is an error: a machine-local folder
-    would not be visible to the executors.
+    """The cluster-wide folder for what jobs write: ``spark.checkpoint.dir``.
+
+    A folder set through ``setCheckpointDir`` counts as well; of that, Spark
+    names a subfolder made for this session only, and its parent is returned,
+    so that results outlive the session. When nothing is set and Spark runs in
+    local mode, a fresh temporary folder is registered and later calls share it.
+    On a cluster an unset folder is an error: a machine-local folder would not
+    be visible to the executors.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="pitchtrace-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchtrace-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def output_dir(spark: SparkSession, job_name: str) -> str:
@@ -71,23 +71,15 @@ def output_dir(spark: SparkSession, job_name: str) -> str:
     return f"{base.rstrip('/')}/{job_name}"
 
 
-def staging_dir(spark: SparkSession, label: str) -> str:
-    """A folder under the shared folder for staged data of ``label``.
-
-    The path is fixed per label, so a rerun overwrites its own staging data
-    instead of leaving another copy behind.
-    """
-    tag = hashlib.sha1(label.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/pitchtrace-staging/{tag}"
-
-
-def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to the staging folder of ``label`` and read it back.
+def stage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder.
 
-    This runs the plan once (any check inside it fails here, before anything
-    else is written), cuts the lineage, and lets later steps read compressed
-    columns instead of recomputing the plan.
+    Any check inside the plan fails here, before anything else is written, and
+    later steps read the result instead of recomputing it. Every call has files of
+    its own; with ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes
+    them once nothing refers to the result any more.
     """
-    path = staging_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()

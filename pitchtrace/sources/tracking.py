@@ -1,23 +1,17 @@
 """Parsing and validating raw tracking lines.
 
-Each non-blank line of a tracking file is one JSON frame record. Lines are
-parsed with ``from_json`` against the declared record schema, keeping the
-text of any line that does not parse, so validation needs no second parse
-of good lines.
+Each non-blank line of a tracking file is one JSON frame record, and nothing
+else. Lines are parsed once against the declared record schema, which also
+tells whether a line is good; only bad lines are looked at again for the reason.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchtrace import schemas
-
-CORRUPT = "_corrupt_record"
-
-_PARSE_SCHEMA = T.StructType(schemas.FRAME_RECORD.fields + [T.StructField(CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+from pitchtrace.functions.json_text import is_json_object, object_of, read_listed
 
 # Reasons a line is rejected, in the order they are checked.
 REASONS = ("not_json", "bad_type", "null_frame", "null_possession", "null_corners",
@@ -30,13 +24,17 @@ def is_blank(line: Column) -> Column:
 
 
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Drop blank lines and add a ``record`` struct column parsed from the line."""
-    return (lines.where(~is_blank(F.col(line_col)))
-            .withColumn("record", F.from_json(F.col(line_col), _PARSE_SCHEMA, _PARSE_OPTIONS)))
+    """Drop blank lines and add ``record``, the struct parsed from the line, and ``readable``.
 
-
-def _is_json_object(line: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
+    ``readable`` is false if the line is not one JSON object that fits the record schema. The parse is the
+    output of a generator: the optimizer moves plain expressions into every filter and join condition that
+    reads them, and would parse a line once for each.
+    """
+    line = F.col(line_col)
+    parsed = (lines.where(~is_blank(line))
+              .withColumn("listed", F.explode(F.array(read_listed(line, schemas.FRAME_RECORD)))))
+    record, readable = object_of(F.col("listed"), line)
+    return parsed.withColumns({"record": record, "readable": readable}).drop("listed")
 
 
 def rejection_reason(record: Column, line: Column, checks: tuple[str, ...] = REASONS) -> Column:
@@ -57,18 +55,16 @@ def rejection_reason(record: Column, line: Column, checks: tuple[str, ...] = REA
         "corner_count": (n_corners >= 1) & (n_corners <= 7),
         "null_data": record["data"].isNull(),
     }
-    reason = F.when(record[CORRUPT].isNotNull(),
-                    F.when(_is_json_object(line), F.lit("bad_type")).otherwise(F.lit("not_json")))
+    reason = parse_failure(line)
     for name in REASONS[2:]:
         if name in checks:
             reason = reason.when(tests[name], F.lit(name))
     return reason
 
 
-def parse_failure(record: Column, line: Column) -> Column:
-    """Reason the line could not be read at all (not JSON / wrong types), else null."""
-    return F.when(record[CORRUPT].isNotNull(),
-                  F.when(_is_json_object(line), F.lit("bad_type")).otherwise(F.lit("not_json")))
+def parse_failure(line: Column) -> Column:
+    """Reason a line of ``parse_records`` could not be read at all (not JSON / wrong types), else null."""
+    return F.when(~F.col("readable"), F.when(is_json_object(line), F.lit("bad_type")).otherwise(F.lit("not_json")))
 
 
 def fail_on(df: DataFrame, reason: Column, what: str) -> DataFrame:
@@ -95,7 +91,7 @@ def tracking_scan(selected: DataFrame, strict: bool = True) -> DataFrame:
     """
     parsed = parse_records(selected)
     if strict:
-        parsed = fail_on(parsed, parse_failure(F.col("record"), F.col("line")), "malformed tracking line")
+        parsed = fail_on(parsed, parse_failure(F.col("line")), "malformed tracking line")
     return parsed.select(
         "match_id",
         *[F.col("record")[f.name].alias(f.name) for f in schemas.FRAME_RECORD.fields],

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from pitchtrace import schemas
 from pitchtrace.operators.normalize import timeframe_table, trackable_object_table
+from pitchtrace.sources.files import numbered_lines
 from pitchtrace.sources.tables import read_path
 from pitchtrace.sources.tracking import parse_records, rejection_reason
 
 MATCH_FROM_FILE = r"^(.*)_tracking\.txt$"
+NEVER = "36500d"
 OUTPUTS = ("trackable_object", "timeframe", "quarantine")
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string"
@@ -51,19 +53,22 @@ def process_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-          file_glob: str | None = None, files_per_batch: int | None = None,
-          available_now: bool = True):
+          file_glob: str | None = None, files_per_batch: int = 100,
+          available_now: bool = True, text_files: bool = False):
     """Start the stream over Parquet files of tracking lines in ``source_dir``.
 
-    With ``available_now`` it processes everything present and stops;
-    otherwise it keeps polling the folder for new files.
+    With ``text_files`` the folder holds the raw ``*_tracking.txt`` files
+    instead. With ``available_now`` it processes everything present and stops;
+    otherwise it keeps polling the folder for new files. A batch takes at most
+    ``files_per_batch`` files, and no file is too old to be read.
     """
-    reader = spark.readStream.schema(schemas.TRACKING_LINES)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", NEVER)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
+    if text_files:
+        stream = numbered_lines(reader.option("wholetext", "true").text(source_dir))
+    else:
+        stream = reader.schema(schemas.TRACKING_LINES).parquet(source_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda batch, batch_id: process_batch(batch, out_dir, batch_id))
               .option("checkpointLocation", checkpoint))

@@ -13,6 +13,9 @@ CASES = [
     ("01:02:03.99", "01:02:03.00", "01:04:03.99", "01:07:03.00"),
     ("23:58:30.50", "23:58:30.00", "24:00:30.50", "24:03:30.00"),
     ("123:00:00.01", "123:00:00.00", "123:02:00.01", "123:05:00.00"),
+    ("1234567890123:59:00.00", "1234567890123:59:00.00", "1234567890124:01:00.00", "1234567890124:04:00.00"),
+    ("8" + "9" * 39 + ":58:00.07", "8" + "9" * 39 + ":58:00.00", "9" + "0" * 39 + ":00:00.07", "9" + "0" * 39 + ":03:00.00"),
+    ("99:59:59.99", "99:59:59.00", "100:01:59.99", "100:04:59.00"),
     ("00:45:00.00", "00:45:00.00", "00:47:00.00", "00:50:00.00"),
     (None, None, None, None),
     ("0:00:00.00", None, None, None),
@@ -22,6 +25,8 @@ CASES = [
     ("00:00:00", None, None, None),
     ("garbage", None, None, None),
     (" 00:00:01.00", None, None, None),
+    ("00:00:01.50\n", None, None, None),
+    ("", None, None, None),
 ]
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitchtrace import schemas
 from pitchtrace.operators import intensity, movement, spread
 from tests.conftest import frames, observations
 
@@ -185,3 +187,15 @@ def test_coverage_keeps_matches_seen_in_one_table_only(spark):
     frame_rows = frames(spark, "match_id,frame,timestamp\n2,0,\n2,0,\n2,1,00:00:00.00\n")
     rows = {r["match_id"]: tuple(r)[1:] for r in tracking_coverage(obs, frame_rows).collect()}
     assert rows == {"1": (0, 0, 2, 3, 1.5, None, None), "2": (3, 2, 0, 0, None, 0, 1)}
+
+
+def test_nan_position_spoils_only_its_own_windows(spark):
+    """A NaN coordinate makes the windows that hold one of its steps NaN, and no others."""
+    xs = [0.0, 1.0, float("nan"), 4.0, 6.0, 9.0, 9.5]
+    rows = [(frame * 10, "1", 7, 7, x, 0.0, None) for frame, x in enumerate(xs)]
+    steps = [None] + [abs(b - a) for a, b in zip(xs, xs[1:])]
+    found = movement.rolling_distance(spark.createDataFrame(rows, schemas.TRACKABLE_OBJECT), span=20)
+    for row in found.collect():
+        at = row["frame"] // 10
+        want = sum(s for s in steps[at:at + 3] if s is not None)
+        assert row["sum_distance"] == pytest.approx(want, nan_ok=True)

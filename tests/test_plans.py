@@ -37,3 +37,17 @@ def test_trajectory_windows_are_cut_into_chunks(spark, data_root):
     assert all("chunk" in spec for spec in row_specs), row_specs
     # The only window over a whole trajectory runs over one row per chunk.
     assert "lag(last" in plan
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_observations_are_scanned_once(spark, data_root, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        df = jobs.peak_intensity(spark, f"{data_root}/sf0.001")
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pitchtrace import session
 
 
-def test_shared_folder_is_the_checkpoint_folder(spark):
-    folder = spark.sparkContext.getCheckpointDir().rstrip("/")
-    assert session.shared_dir(spark) == folder
-    assert session.staging_dir(spark, "a").startswith(f"{folder}/pitchtrace-staging/")
-    assert session.staging_dir(spark, "a") == session.staging_dir(spark, "a")
-    assert session.staging_dir(spark, "a") != session.staging_dir(spark, "b")
+def test_shared_folder_outlives_the_session(spark):
+    folder = session.shared_dir(spark)
+    of_this_session = spark.sparkContext.getCheckpointDir()
+    assert f"{folder}/" in of_this_session and not of_this_session.endswith(folder)
+
+
+def test_two_staged_results_live_side_by_side(spark):
+    one, two = (session.stage(spark.range(n)) for n in (3, 5))
+    assert (one.count(), two.count()) == (3, 5)
 
 
 def test_output_folder_follows_the_setting(spark):
