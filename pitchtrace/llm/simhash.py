@@ -66,10 +66,13 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def block_count(fingerprints: int, distance: int) -> int:
-    """The fewest blocks with which a random fingerprint meets under one other, as more are compared."""
+    """The fewest blocks with which a random fingerprint meets less than eight others.
+
+    Fewer blocks mean fewer copies of each fingerprint, more blocks fewer comparisons; any number finds all pairs.
+    """
     for blocks in range(distance + 1, 4 * distance + 5):
         shared = BITS * (blocks - distance) // blocks
-        if fingerprints * comb(blocks, distance) < 2 ** shared:
+        if fingerprints * comb(blocks, distance) < 8 * 2 ** shared:
             return blocks
     return blocks
 
