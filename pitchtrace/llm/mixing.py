@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import broadcast_if_small, running_total
+from pitchtrace.llm.common import broadcast_if_small, checkpointed, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -60,8 +60,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     """
     results = ("size", "source_size", "target", "copies", "taken")
     others = [c for c in docs.columns if c not in ("text", *results)]
-    sized = docs.select(F.struct(*others).alias("row"), "source", F.col("doc_id").alias("id"),
-                        word_count(F.col("text")).alias("size"))
+    # Kept before sorting, which reads its rows twice: words are counted once.
+    sized = checkpointed(docs.select(F.struct(*others).alias("row"), "source", F.col("doc_id").alias("id"),
+                                     word_count(F.col("text")).alias("size")))
     shuffle = F.xxhash64("id", F.lit(seed))
     falling = F.pmod(shuffle, F.lit(2))
     ordered = (sized.withColumn("shuffle", shuffle).withColumn("falling", falling)
