@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.session import shared_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+T = TypeVar("T")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -28,6 +32,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid4().hex}"
 
 
+def releasing_memory(results: Iterator[T]) -> Iterator[T]:
+    """``results`` of a task; after the last, memory that Arrow holds for reuse goes back to the system.
+
+    Python workers outlive their tasks, and would hold it while the executor does other work.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged.
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchtrace.llm.common import releasing_memory
+
 BUCKET_BITS = 16
 NGRAM = 4  # bytes
 LETTER = re.compile(r"[^\W\d_]")
@@ -124,7 +126,7 @@ def detect_language(model: LanguageModel, text: Column, penalty: float = 4.0) ->
 
     @F.pandas_udf(RESULT)
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([infer(model, t, penalty) for t in batch], columns=["lang", "score", "shares"])
+        return releasing_memory(
+            pd.DataFrame([infer(model, t, penalty) for t in batch], columns=["lang", "score", "shares"]) for batch in batches)
 
     return detect(text)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import broadcast_if_small, checkpointed
+from pitchtrace.llm.common import broadcast_if_small, checkpointed, releasing_memory
 from pitchtrace.llm.tokens import text_groups, word_encoder
 
 SEQUENCE = 4096
@@ -120,7 +120,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, seq
     a null source is a source of its own, and repeated rows are packed as often as they occur.
     """
     queued = docs.select(_queue(docs).alias("queue"), F.col("doc_id").cast("long"), "text")
-    encoded = checkpointed(queued.mapInArrow(lambda batches: _encode(batches, tokenizer, end_id), ENCODED))
+    encoded = checkpointed(queued.mapInArrow(lambda batches: releasing_memory(_encode(batches, tokenizer, end_id)), ENCODED))
     sums = encoded.groupBy("part", "queue").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select(F.col("part").alias("in_part"), F.col("queue").alias("in_queue"),
@@ -131,4 +131,4 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, seq
     same = (F.col("part") == F.col("in_part")) & F.col("queue").eqNullSafe(F.col("in_queue"))
     return (encoded.join(broadcast_if_small(bases), same)
             .select("queue", "doc_id", (F.col("base") + F.col("before")).alias("start"), "tokens", "ids")
-            .mapInArrow(lambda batches: _place(batches, layout, numbers), PIECES))
+            .mapInArrow(lambda batches: releasing_memory(_place(batches, layout, numbers)), PIECES))

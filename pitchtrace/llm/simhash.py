@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import checkpointed
+from pitchtrace.llm.common import checkpointed, releasing_memory
 from pitchtrace.llm.components import components
 
 BITS = 64
@@ -58,9 +58,11 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
     @F.pandas_udf("long")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            parts = [simhash(batch[i:i + 256].tolist(), shingle_words) for i in range(0, len(batch), 256)]
-            yield pd.Series(np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64))
+        return releasing_memory(map(of_batch, batches))
+
+    def of_batch(batch: pd.Series) -> pd.Series:
+        parts = [simhash(batch[i:i + 256].tolist(), shingle_words) for i in range(0, len(batch), 256)]
+        return pd.Series(np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64))
 
     return prints(text)
 
@@ -146,7 +148,7 @@ def close_links(prints: DataFrame, distance: int, tile_rows: int = TILE_ROWS) ->
                      "fingerprint"))
     keys = ["choice", "shared", "tile"]
     return (tiles.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(lambda batches: _link_batches(batches, distance), "a long, b long"))
+            .mapInArrow(lambda batches: releasing_memory(_link_batches(batches, distance)), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:

@@ -61,7 +61,7 @@ class WordEncoder:
     ``known`` lists pieces with their numbers of ids. An encoder that is given them can count, not encode.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 1_000_000,
+    def __init__(self, definition: str, max_pieces: int = 400_000,
                  known: tuple[list[str], np.ndarray] | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_str(definition)
