@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import from_micros, planar_distance, to_micros
+from pitchtrace.operators.copies import expand_copies
+from pitchtrace.session import stage
 
 TRAJECTORY = ("match_id", "trackable_object")
 STEP_ORDER = ("frame", "track_id", "x", "y")
@@ -155,14 +157,9 @@ def window_sums(players: DataFrame, span: int = WINDOW_FRAMES, exact: bool = Fal
     return counted.withColumn("window_sum", total).where(F.col("owner")).drop("finite", "seen")
 
 
-def _expand_copies(rows: DataFrame) -> DataFrame:
-    """One row per original row: repeat each distinct row ``copies`` times."""
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-
-
 def step_distance(observations: DataFrame) -> DataFrame:
     """Per player row: distance since the previous row of its trajectory."""
-    rows = _expand_copies(steps(player_observations(observations)))
+    rows = expand_copies(steps(player_observations(observations)), "copies", [*TRAJECTORY, "frame"])
     has_position = F.col("x").isNotNull() & F.col("y").isNotNull()
     distance = F.when(F.col("copy") == 1, F.col("step")).when(has_position, F.lit(0.0))
     return rows.select(*TRAJECTORY, "frame", "track_id", "x", "y", distance.alias("distance"))
@@ -170,7 +167,7 @@ def step_distance(observations: DataFrame) -> DataFrame:
 
 def rolling_distance(observations: DataFrame, span: int = WINDOW_FRAMES) -> DataFrame:
     """Per player row: distance covered in frames [frame, frame + span]."""
-    rows = _expand_copies(window_sums(player_observations(observations), span))
+    rows = expand_copies(window_sums(player_observations(observations), span), "copies", [*TRAJECTORY, "frame"])
     return rows.select(*TRAJECTORY, "frame", "track_id", "x", "y",
                        F.col("window_sum").alias("sum_distance"))
 
@@ -226,15 +223,15 @@ def most_intense_windows(observations: DataFrame, span: int = WINDOW_FRAMES) ->
 
     Sums are exact millionths, so ties are decided by integer equality. Each
     chunk keeps only its own best rows (a window over the partition the sums
-    already use); the trajectory maximum is then a window over those few rows
-    per chunk, not over the trajectory's rows.
+    already use). These are staged, and the trajectory maximum is aggregated and
+    joined to them, so the tied rows of an object that never moves stay spread out.
     """
     sums = window_sums(player_observations(observations), span, exact=True)
     local_best = F.max("window_sum").over(Window.partitionBy(*GROUP))
-    candidates = (sums.withColumn("local_best", local_best)
-                  .where(F.col("window_sum") == F.col("local_best")))
-    best = F.max("window_sum").over(Window.partitionBy(*TRAJECTORY_KEY))
-    return (candidates.withColumn("best", best)
+    candidates = stage(sums.withColumn("local_best", local_best)
+                       .where(F.col("window_sum") == F.col("local_best"))
+                       .select(*dict.fromkeys([*TRAJECTORY, *TRAJECTORY_KEY]), "frame", "window_sum").distinct())
+    best = candidates.groupBy(*TRAJECTORY_KEY).agg(F.max("window_sum").alias("best"))
+    return (candidates.join(best, list(TRAJECTORY_KEY))
             .where(F.col("window_sum") == F.col("best"))
-            .select(*TRAJECTORY, "frame", from_micros(F.col("best")).alias("max_distance"))
-            .distinct())
+            .select(*TRAJECTORY, "frame", from_micros(F.col("best")).alias("max_distance")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions.clock import shift_clock
 from pitchtrace.functions.geometry import from_micros, planar_distance, to_micros
+from pitchtrace.operators.copies import expand_copies
 from pitchtrace.operators.frames import frame_clocks
 
 FPS = 10
@@ -44,7 +45,7 @@ def weighted_pairs(observations: DataFrame) -> DataFrame:
 def pairwise_distances(observations: DataFrame) -> DataFrame:
     """One row per pair of rows in a frame with a.trackable_object < b.trackable_object."""
     pairs = weighted_pairs(observations)
-    return (pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("weight"))))
+    return (expand_copies(pairs, "weight", ["match_id", "frame", "object_a", "object_b"])
             .select("match_id", "frame", "object_a", "object_b", "distance"))
 
 

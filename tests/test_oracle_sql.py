@@ -6,7 +6,7 @@ import pytest
 
 from pitchtrace.operators import oracle_sql, oracle_sql_names
 from pitchtrace.plans import jobs
-from pitchtrace.testing.compare import compare, duckdb_result
+from tests.compare import compare, duckdb_result
 
 SCALES = ("sf0.001", "odd")
 
