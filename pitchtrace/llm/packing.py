@@ -24,6 +24,7 @@ from pitchtrace.llm.tokens import text_groups, word_encoder
 SEQUENCE = 4096
 WINDOW = 16 * SEQUENCE
 MOST_QUEUES = 4096
+CACHED_PIECES = 400_000  # workers hold the cache while the executor does other work
 ENCODED = "part int, queue string, doc_id long, before long, tokens long, ids binary"
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length int")
@@ -37,7 +38,7 @@ def _queue(docs: DataFrame) -> Column:
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document, with the number of ids that this task put into the same queue before."""
-    encoder, part = word_encoder(definition), TaskContext.get().partitionId()
+    encoder, part = word_encoder(definition, CACHED_PIECES), TaskContext.get().partitionId()
     width = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     given: dict[str | None, int] = defaultdict(int)
     for batch in batches:

@@ -61,7 +61,7 @@ class WordEncoder:
     ``known`` lists pieces with their numbers of ids. An encoder that is given them can count, not encode.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 400_000,
+    def __init__(self, definition: str, max_pieces: int = 1_000_000,
                  known: tuple[list[str], np.ndarray] | None = None) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
         self.tokenizer = Tokenizer.from_str(definition)
@@ -171,9 +171,9 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, max_pieces: int = 1_000_000) -> WordEncoder:
     """The encoder of this Python worker, which keeps its cache from task to task."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, max_pieces)
 
 
 def text_groups(texts: list[str | None], most: int = 4_000_000):
