@@ -83,3 +83,24 @@ def tracking_coverage(observations: DataFrame, frames: DataFrame) -> DataFrame:
         F.coalesce("n_observations", zero).alias("n_observations"),
         (F.col("n_observations") / F.col("n_frames_with_objects")).alias("objects_per_frame"),
         "first_frame", "last_frame")
+
+
+def clean_observations(observations: DataFrame) -> DataFrame:
+    """Observations with repeats dropped, unknown players identified and one position per object and frame.
+
+    Exact repeats become one row. A row without an id takes the one that the other rows of its track carry,
+    if they agree. Of several rows of an object in a frame, the one of the longest track stays (then the
+    lowest track id, x, y and z, nulls first). Rows whose player stays unknown are all kept.
+    """
+    columns = observations.columns
+    # A struct is never null, so both sides of the join read the same rows, shuffled once.
+    once = observations.distinct().withColumn("track", F.struct("match_id", "track_id"))
+    tracks = once.groupBy("track").agg(F.min("trackable_object").alias("low"), F.max("trackable_object").alias("high"),
+                                       F.count(F.lit(1)).alias("track_rows"))
+    only_id = F.when(F.col("low") == F.col("high"), F.col("low"))
+    named = once.join(tracks, "track").withColumn("trackable_object", F.coalesce("trackable_object", only_id))
+    position = F.struct("track_id", "x", "y", "z")
+    unknown = F.when(F.col("trackable_object").isNull(), position)
+    kept = (named.groupBy("match_id", "frame", "trackable_object", unknown.alias("unknown"))
+            .agg(F.min(F.struct((-F.col("track_rows")).alias("rank"), position.alias("position"))).alias("best")))
+    return kept.select("*", "best.position.*").select(*columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.operators import frames as frame_ops
-from pitchtrace.operators import intensity, metadata, movement, normalize, possession, quality, spread
+from pitchtrace.operators import intensity, metadata, movement, normalize, passing, possession, quality, spread, teams
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
@@ -241,6 +241,44 @@ def observations_with_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              _t(spark, tables_dir, "timeframe"))
 
 
+def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations without repeats, unknown players named by their track, one position per object and frame."""
+    return quality.clean_observations(_t(spark, tables_dir, "trackable_object"))
+
+
+# Teams -----------------------------------------------------------------------------------------
+
+def _declared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return docs_source.parse_documents(_t(spark, tables_dir, "match_documents"), docs_source.DOCUMENT)
+
+
+def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and side: team, goals, possession and distance covered."""
+    return teams.match_report(_declared_documents(spark, tables_dir), _t(spark, tables_dir, "timeframe"),
+                              _t(spark, tables_dir, "trackable_object"))
+
+
+def team_compactness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match, two-minute bucket and team: mean distance of the players from their centroid."""
+    return teams.team_compactness(_t(spark, tables_dir, "trackable_object"), _declared_documents(spark, tables_dir))
+
+
+def ball_carrier_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and player: distance of the nearest opponent while the player had the ball."""
+    return teams.ball_carrier_pressure(_t(spark, tables_dir, "timeframe"), _t(spark, tables_dir, "trackable_object"),
+                                       _declared_documents(spark, tables_dir))
+
+
+def player_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and player: seconds spent in each 5 by 5 metre square."""
+    return teams.player_heatmap(_t(spark, tables_dir, "trackable_object"))
+
+
+def passing_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and team: passes from each player to each team-mate."""
+    return passing.passing_network(_t(spark, tables_dir, "timeframe"))
+
+
 # Movement --------------------------------------------------------------------------------------
 
 def player_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
