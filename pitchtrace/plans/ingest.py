@@ -143,18 +143,24 @@ def parquet_roundtrip(spark: SparkSession, observations: DataFrame, frames: Data
     return read_output(spark, out_dir, "trackable_object")
 
 
-def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
-                             table_dir: str) -> DataFrame:
-    """Replace the listed matches inside the match-partitioned tables at ``table_dir``.
+def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: DataFrame, table_dir: str,
+                             names: tuple[str, ...] = TRACKING_TABLES) -> DataFrame:
+    """Replace the listed matches inside the match-partitioned tables ``names`` at ``table_dir``.
 
     Spark's dynamic partition overwrite rewrites only the ``match_id`` folders
     that receive new rows, so the cost follows the new files, not the table.
-    A listed match whose new file yields no observations keeps its old
-    observation folder (nothing is written there); ``ingest_new_matches``
-    rewrites the whole table and has no such gap. Returns the observations.
+    The folder of a listed match without new rows is overwritten with an empty
+    table. A bad line fails the job before anything is written, and a rerun
+    after a stop gives the same tables. Match ids are numbers as text, which
+    folder names hold unchanged. Returns the observations.
     """
     records = validated_records(manifest, lines)
-    for name, build in (("trackable_object", trackable_object_table), ("timeframe", timeframe_table)):
-        (build(records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("match_id").parquet(table_path(table_dir, name)))
+    builders = {"trackable_object": trackable_object_table, "timeframe": timeframe_table}
+    for name in names:
+        fresh, path = builders[name](records), table_path(table_dir, name)
+        (fresh.hint("rebalance", "match_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("match_id").parquet(path))
+        empty = manifest.select("match_id").distinct().join(fresh.select("match_id").distinct(), "match_id", "left_anti")
+        for row in empty.collect():  # at most the matches of one delivery
+            fresh.drop("match_id").limit(0).write.mode("overwrite").parquet(f"{path}/match_id={row['match_id']}")
     return read_output(spark, table_dir, "trackable_object")

@@ -18,8 +18,6 @@ def select_matches(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     broadcasts it when its measured size is under the broadcast threshold
     and otherwise shuffles both sides on the file name.
     """
-    listed = (listed_matches(manifest)
-              .select("match_id", F.col("tracking_file").alias("file_name"))
-              .distinct())
+    listed = manifest.select("match_id", F.col("tracking_file").alias("file_name")).distinct()
     return (lines.join(listed, "file_name", "inner")
             .select("match_id", "file_name", "line_no", "line"))

@@ -206,3 +206,12 @@ def test_in_place_replacement_touches_only_listed_matches(spark, scratch_dir):
     rows = sorted(tuple(r) for r in result.select("match_id", "frame", "x").collect())
     assert rows == [("1", 1, 0.0), ("1", 1, 3.0), ("2", 5, 1.0)]
     assert sorted(os.listdir(f"{scratch_dir}/trackable_object.parquet/match_id=2")) == untouched
+
+
+def test_in_place_replacement_empties_a_match_without_new_rows(spark, scratch_dir):
+    existing = spark.createDataFrame([(5, m, 1, 11, 9.0, 9.0, None) for m in ("1", "2", "3")], schemas.TRACKABLE_OBJECT)
+    ingest.write_table(existing, scratch_dir, "trackable_object", by_match=True)
+    lines = _lines(spark, {"1_tracking.txt": GOOD_LINES, "2_tracking.txt": ["", "  "]})
+    for _ in range(2):
+        result = ingest.replace_matches_in_place(spark, _manifest(spark, ["1", "2", "4"]), lines, scratch_dir)
+        assert sorted(r["match_id"] for r in result.collect()) == ["1", "1", "3"]
