@@ -13,6 +13,7 @@ import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -99,12 +100,14 @@ class WordEncoder:
     def _encode_pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces and how many each has. Plain words are encoded as one text, which is much faster."""
         marks = np.array(self._marks(new), np.int64)
+        text = "".join(map(new.__getitem__, np.flatnonzero(marks).tolist()))
+        found = [np.array(self._batch([text])[0], np.uint32)]
+        at = np.flatnonzero(self.edge[found[0]])
+        if len(at) != marks.sum():  # the tokenizer splits one of the words further, so the cuts aren't known
+            marks[:], found = 0, []
         plain, rest = np.flatnonzero(marks), np.flatnonzero(marks == 0)
-        text = "".join(map(new.__getitem__, plain.tolist()))
-        found = [np.array(self._batch([text])[0], np.uint32)] if len(plain) else []
         sizes = np.zeros(len(new), np.int64)
         if len(plain):
-            at = np.flatnonzero(self.edge[found[0]])
             if self.suffix:
                 sizes[plain] = np.diff(at[marks[plain].cumsum() - 1], prepend=-1)
             else:
@@ -129,7 +132,7 @@ class WordEncoder:
         """
         if not self.suffix:
             return [p[:1] == " " and p.count(" ") == 1 and not p[-1].isspace() for p in new]
-        return [p[:1] == " " and (p[1:].isalpha() or 2 * (p[-1] in SIGNS and p[1:-1].isalpha())) for p in new]
+        return [p[:1] == " " and (_one_word(p[1:]) or 2 * (p[-1] in SIGNS and _one_word(p[1:-1]))) for p in new]
 
     def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.numbers) > self.max_pieces:
@@ -152,6 +155,14 @@ class WordEncoder:
         return self.ids[_runs(self.starts[numbers], lengths)], _sums(lengths, sizes)
 
 
+def _one_word(text: str) -> bool:
+    """Whether ``text`` is all letters and stays so when a tokenizer composes it and puts it in lower case.
+
+    A capital I with a dot, or an Indic letter with a nukta, becomes a letter and a mark, which ends the word early.
+    """
+    return text.isalpha() and (text.isascii() or normalize("NFC", text).lower().isalpha())
+
+
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its length says, one run after the other."""
     at = np.repeat(starts - lengths.cumsum() + lengths, lengths)

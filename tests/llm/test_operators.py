@@ -184,6 +184,16 @@ def test_word_encoder_gives_the_ids_of_whole_texts(name):
         assert encoder.count(batch).tolist() == sizes.tolist()
 
 
+@pytest.mark.parametrize("word", ["İstanbul", "DİYARBAKIR.", "\u0958\u0932\u092e", "\u09ac\u09dc", "\u09a8\u09df\u09a8,"])
+def test_letters_that_become_several_leave_other_words_intact(word):
+    """Turkish, Hindi and Bengali words whose letters the tokenizer takes apart."""
+    definition = tokenizer_json("word_bpe_49k.json")
+    texts = [f"in {word} morning light", "the morning river is extraordinarily light."]
+    want = [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+    ids, sizes = WordEncoder(definition).encode(texts)
+    assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
 def test_packing_uses_every_token_once(docs):
     definition = tokenizer_json("word_bpe_49k.json")
     whole = Tokenizer.from_str(definition)
