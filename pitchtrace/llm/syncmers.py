@@ -46,12 +46,13 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sketch(text: str | None) -> str:
     """Fingerprint of a text: 16 hex digits for each anchor, its hash and its position in bytes, by hash.
 
-    A text shorter than a k-mer is filled up with zero bytes; an empty or null one has no anchors.
+    An empty or null text has no anchors. Any other is framed by zero bytes, which make its first and its last 16 bytes
+    anchors, so even a short text has some. The text's own bytes are inverted: as UTF-8 has no byte 255, none is zero.
     """
     data = np.frombuffer((text or "").encode(), np.uint8)
     if not len(data):
         return ""
-    data = np.pad(data, (0, max(0, K - len(data))))
+    data = np.pad(~data, (INNER, max(INNER, K - INNER - len(data))))
     hashes, places = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for start in range(0, len(data) - K + 1, BLOCK):  # long texts piece by piece, overlapping by less than a k-mer
         found, at = _anchors(data[start:start + BLOCK + K - 1])

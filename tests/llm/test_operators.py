@@ -284,6 +284,17 @@ def test_closed_syncmers_follow_a_passage():
                            if min(order[i:i + span + 1]) in (order[i], order[i + span])]
 
 
+def test_short_texts_have_anchors_of_their_own():
+    pick = random.Random(3)
+    for size in [*range(1, 60)] * 5:
+        one, other = ("".join(pick.choices("abcdefghij ", k=size)) for _ in range(2))
+        prints = {syncmers.sketch(t) for t in (one, one + "\0", one + "k", "k" + one)}
+        assert len(prints) == 4 and "" not in prints
+        if size > 16:
+            assert syncmers.likeness(syncmers.sketch(one), syncmers.sketch(other)) == 0
+            assert syncmers.likeness(syncmers.sketch(one), syncmers.sketch(one[:16] + other)) > 0
+
+
 def test_running_total(spark):
     table = spark.createDataFrame([(i * 37 % 100, i) for i in range(100)], "k long, n long")
     found = sorted((r["k"], r["n"], r["t"]) for r in running_total(table, ["k"], F.col("n"), "t").collect())
