@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers.
 
 A k-mer is a closed syncmer if the least of its inner substrings lies at its start or end. Whether it is one depends on
-the k-mer alone, so a passage gives the same anchors in any context. A fingerprint keeps the anchors of least hash
-with their positions, and two texts are alike as far as their anchors agree in one alignment.
+the k-mer alone, so a passage gives the same anchors in any context. A fingerprint keeps all anchors in the order of the
+text, and two texts are alike as far as their anchors agree in one alignment.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 INNER = 8  # bytes of an inner substring, one machine word
 K = 3 * INNER
-ANCHORS = 48
-SLACK = 256  # bytes by which two alignments may differ and still count as one
+ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])  # anchors are never more than K bytes apart
+SLACK = 256  # bytes by which an anchor may lie off an alignment and still count
 BLOCK = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +44,7 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(text: str | None) -> str:
-    """Fingerprint of a text: 16 hex digits for each anchor, its hash and its position in bytes, by hash.
+    """Fingerprint of a text: 10 hex digits for each anchor, its hash and how many bytes it starts after the one before.
 
     An empty or null text has no anchors. Any other is framed by zero bytes, which make its first and its last 16 bytes
     anchors, so even a short text has some. The text's own bytes are inverted: as UTF-8 has no byte 255, none is zero.
@@ -53,25 +53,34 @@ def sketch(text: str | None) -> str:
     if not len(data):
         return ""
     data = np.pad(~data, (INNER, max(INNER, K - INNER - len(data))))
-    hashes, places = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    found = []
     for start in range(0, len(data) - K + 1, BLOCK):  # long texts piece by piece, overlapping by less than a k-mer
-        found, at = _anchors(data[start:start + BLOCK + K - 1])
-        hashes, first = np.unique(np.concatenate([hashes, found]), return_index=True)
-        hashes, places = hashes[:ANCHORS], np.concatenate([places, at + start])[first[:ANCHORS]]
-    return np.column_stack([hashes, places.astype(np.uint32)]).astype(">u4").tobytes().hex()
+        hashes, at = _anchors(data[start:start + BLOCK + K - 1])
+        found.append((hashes, at + start))
+    hashes, places = map(np.concatenate, zip(*found))
+    anchors = np.empty(len(hashes), ANCHOR)
+    anchors["hash"], anchors["gap"] = hashes, np.diff(places, prepend=0)
+    return anchors.tobytes().hex()
+
+
+def _places(sketched: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of a fingerprint in ascending order, and where each occurs first."""
+    anchors = np.frombuffer(bytes.fromhex(sketched), ANCHOR)
+    hashes, first = np.unique(anchors["hash"], return_index=True)
+    return hashes, anchors["gap"].cumsum(dtype=np.int64)[first]
 
 
 def likeness(one: str, other: str) -> float:
-    """Estimated share (0 to 1) of the anchors of either text that both have in one alignment."""
+    """Share (0 to 1) of the different anchors of either text that both have in one alignment, the one with most."""
     if one == other:
         return 1.0
-    a, b = (dict(np.frombuffer(bytes.fromhex(x), ">u4").reshape(-1, 2).tolist()) for x in (one, other))
-    least = sorted(a.keys() | b.keys())[:ANCHORS]
-    shifts = sorted(a[h] - b[h] for h in least if h in a and h in b)
-    if not shifts:
+    (a, a_places), (b, b_places) = _places(one), _places(other)
+    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if not len(in_a):
         return 0.0
-    middle = shifts[len(shifts) // 2]
-    return sum(abs(s - middle) <= SLACK for s in shifts) / len(least)
+    shifts = np.sort(a_places[in_a] - b_places[in_b])
+    aligned = np.searchsorted(shifts, shifts + 2 * SLACK, "right") - np.arange(len(shifts))
+    return float(aligned.max() / (len(a) + len(b) - len(shifts)))
 
 
 def fingerprint(text: Column) -> Column:

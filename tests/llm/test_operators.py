@@ -284,6 +284,17 @@ def test_closed_syncmers_follow_a_passage():
                            if min(order[i:i + span + 1]) in (order[i], order[i + span])]
 
 
+def test_a_passage_keeps_its_anchors_in_a_long_text():
+    pick = random.Random(4)
+    make = lambda n: "".join(pick.choices("abcdefghij ", k=n))
+    passage = make(1500)
+    inside = syncmers.sketch(passage)[20:-20]  # without the anchors at its ends
+    one, other = (syncmers.sketch(make(70_000) + passage + make(2_000_000)) for _ in range(2))
+    assert inside[10:] in one and inside[10:] in other
+    short = [syncmers.sketch(make(n) + passage + make(60_000)) for n in (10, 30_000)]
+    assert 0.005 < syncmers.likeness(*short) < 0.02
+
+
 def test_short_texts_have_anchors_of_their_own():
     pick = random.Random(3)
     for size in [*range(1, 60)] * 5:
