@@ -30,10 +30,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mostly in one of the languages that the labelled documents have."""
-    found = language.detect_language(language.train(docs), F.col("text"))
-    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    return rows.filter((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SHARE)).select("row.*")
+    """Documents mostly in the languages that the labelled documents have, in one of them or in several."""
+    known = language.detect_known_share(language.train(docs), F.col("text"))
+    return docs.select(F.struct("*").alias("row"), known.alias("known")).filter(F.col("known") >= LEAST_SHARE).select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

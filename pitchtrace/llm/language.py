@@ -121,6 +121,30 @@ def infer(model: LanguageModel, text: str | None, penalty: float = 4.0) -> tuple
     return main, shares[main], shares
 
 
+def known_share(model: LanguageModel, text: str | None) -> float:
+    """The part of a text (0 to 1) that the known languages explain together.
+
+    What they don't explain falls to a background that gives every n-gram the same probability. A null text, one without
+    a letter, and any text under a model without languages have 0.
+    """
+    if not text or not model.languages or not LETTER.search(text):
+        return 0.0
+    buckets, counts = ngrams(text)
+    background = np.full(len(buckets), 1 / (1 << BUCKET_BITS), np.float32)
+    shares, _ = _fit(np.column_stack([model.likelihood[buckets], background]), counts, float(counts.sum()))
+    return float(1 - shares[-1])
+
+
+def detect_known_share(model: LanguageModel, text: Column) -> Column:
+    """``known_share`` of every text."""
+
+    @F.pandas_udf("double")
+    def detect(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return releasing_memory(pd.Series([known_share(model, t) for t in batch], dtype="float64") for batch in batches)
+
+    return detect(text)
+
+
 def detect_language(model: LanguageModel, text: Column, penalty: float = 4.0) -> Column:
     """A struct ``lang, score, shares`` for every text; see ``infer``."""
 

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitchtrace.llm import (exact_dedup, language, mixing, packing, range_coder, sharding, simhash, syncmers, token_counts,
                             token_files, warc)
 from pitchtrace.llm.common import new_folder, running_total
@@ -126,6 +127,19 @@ def test_language_of_held_out_texts(spark):
     assert language.infer(empty, "ka lo")[0] == "und"
 
 
+def test_documents_in_several_known_languages_stay(spark):
+    """Made-up languages: three with labelled texts and one without."""
+    pick = random.Random(6)
+    parts = {"aa": "ka lo mi tu re".split(), "bb": "sch ung ein ber".split(), "cc": "oux eau ille ant".split(), None: "zzy qwp vvk xj".split()}
+    make = lambda lang, n: " ".join("".join(pick.choices(parts[lang], k=3)) for _ in range(n))
+    rows = [(i, make(lang, 60), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 40)]
+    mixed = " ".join([make("aa", 40), make("bb", 35), make("cc", 25)])
+    more = [(200, mixed, None), (201, make(None, 100), None), (202, None, None), (203, "12 !", None), (204, make("bb", 3), None)]
+    table = spark.createDataFrame([*rows, *more], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, table, "").collect()}
+    assert kept == {*range(120), 200, 204}
+
+
 def test_archives_round_trip(spark, tmp_path):
     same, short = "<p>" + "x" * 200, "<p>short"
     rows = [(1, "http://a/ b\r\nX: y", same), (2, None, same), (3, "u", short), (4, "u", short), (5, "u", None), (None, "u", same),
