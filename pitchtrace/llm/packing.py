@@ -4,7 +4,7 @@ The documents of a source form a queue. A window of consecutive sequences is fil
 queue in turn gives the tokens its share of the window allows, and what rounding leaves over is carried to the
 next window. After w windows a queue of n tokens has given exactly ``w * n // windows`` of them, so a document's
 place follows from its place in the queue alone: tasks carry deficits across partitions by a small table of
-queue sums, and token ids are never shuffled.
+queue sums, and token ids are shuffled only if there are too many queues for one task to know them all.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.common import broadcast_if_small, checkpointed, releasing_memory
+from pitchtrace.llm.common import broadcast_if_small, checkpointed, releasing_memory, running_total
 from pitchtrace.llm.tokens import text_groups, word_encoder
 
 SEQUENCE = 4096
@@ -30,12 +30,6 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
           "sequence_length int")
 
 
-def _queue(docs: DataFrame) -> Column:
-    """The source, or one of a bounded number of groups of sources if there are very many."""
-    sources = docs.select("source").distinct().limit(MOST_QUEUES + 1).count()
-    return F.col("source") if sources <= MOST_QUEUES else F.pmod(F.xxhash64("source"), F.lit(MOST_QUEUES)).cast("string")
-
-
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document, with the number of ids that this task put into the same queue before."""
     encoder, part = word_encoder(definition, CACHED_PIECES), TaskContext.get().partitionId()
@@ -110,6 +104,49 @@ def _place(batches: Iterator[pa.RecordBatch], layout: Layout, numbers: dict) ->
         yield _batch(out, PIECES)
 
 
+CUTS = "queue string, doc_id long, window long, at long, start long, length long, ids binary, doc_tokens long"
+
+
+def _cut(batches: Iterator[pa.RecordBatch], windows: int) -> Iterator[pa.RecordBatch]:
+    """The part of each document that falls into each window, given the size of its queue."""
+    for batch in batches:
+        out = []
+        for queue, doc_id, start, tokens, data, size in zip(*(c.to_pylist() for c in batch.columns)):
+            at, width = start, len(data) // tokens
+            while at < start + tokens:
+                window = -(-(at + 1) * windows // size) - 1
+                stop = min(start + tokens, (window + 1) * size // windows)
+                out.append((queue, doc_id, window, at, at - start, stop - at, data[(at - start) * width:(stop - start) * width], tokens))
+                at = stop
+        yield _batch(out, CUTS)
+
+
+def _split(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Cut what has a place in the order of all tokens at the ends of sequences."""
+    for batch in batches:
+        out = []
+        for doc_id, start, length, data, tokens, place in zip(*(c.to_pylist() for c in batch.columns)):
+            ids, at = np.frombuffer(data, f"<u{len(data) // length}").astype("<u4"), 0
+            while at < length:
+                sequence, offset = divmod(place + at, layout.sequence)
+                some = min(length - at, layout.sequence - offset)
+                out.append((doc_id, start + at, some, ids[at:at + some].tobytes(), tokens, sequence, offset, layout.padded(sequence)))
+                at += some
+        yield _batch(out, PIECES)
+
+
+def _pack_many(placed: DataFrame, sizes: DataFrame, window: int, sequence: int) -> DataFrame:
+    """The same sequences for any number of queues: places come from a running total instead of a list of all queues."""
+    total = sizes.agg(F.sum("tokens")).first()[0]
+    layout = Layout([total], window, sequence)
+    sizes = sizes.select(F.col("queue").alias("of_queue"), F.col("tokens").alias("size"))
+    sized = placed.join(broadcast_if_small(sizes), F.col("queue").eqNullSafe(F.col("of_queue"))).drop("of_queue")
+    cuts = sized.mapInArrow(lambda batches: releasing_memory(_cut(batches, layout.windows)), CUTS)
+    return (running_total(cuts, ["window", "queue", "at"], F.col("length"), "place")
+            .select("doc_id", "start", "length", "ids", "doc_tokens", "place")
+            .mapInArrow(lambda batches: releasing_memory(_split(batches, layout)), PIECES))
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, sequence: int = SEQUENCE) -> DataFrame:
     """Pack all documents into sequences of ``sequence`` tokens, every window holding the sources in proportion.
 
@@ -120,16 +157,19 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, seq
     window can hold when nothing is dropped or repeated. A null text counts as empty and gives its end id,
     a null source is a source of its own, and repeated rows are packed as often as they occur.
     """
-    queued = docs.select(_queue(docs).alias("queue"), F.col("doc_id").cast("long"), "text")
+    queued = docs.select(F.col("source").cast("string").alias("queue"), F.col("doc_id").cast("long"), "text")
     encoded = checkpointed(queued.mapInArrow(lambda batches: releasing_memory(_encode(batches, tokenizer, end_id)), ENCODED))
     sums = encoded.groupBy("part", "queue").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select(F.col("part").alias("in_part"), F.col("queue").alias("in_queue"),
                         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
-    queues = sums.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").collect()
+    sizes = sums.groupBy("queue").agg(F.sum("tokens").alias("tokens"))
+    queues = sizes.orderBy("queue").limit(MOST_QUEUES + 1).collect()
+    same = (F.col("part") == F.col("in_part")) & F.col("queue").eqNullSafe(F.col("in_queue"))
+    placed = (encoded.join(broadcast_if_small(bases), same)
+              .select("queue", "doc_id", (F.col("base") + F.col("before")).alias("start"), "tokens", "ids"))
+    if len(queues) > MOST_QUEUES:
+        return _pack_many(placed, sizes, window, sequence)
     layout = Layout([r["tokens"] for r in queues], window, sequence)
     numbers = {r["queue"]: i for i, r in enumerate(queues)}
-    same = (F.col("part") == F.col("in_part")) & F.col("queue").eqNullSafe(F.col("in_queue"))
-    return (encoded.join(broadcast_if_small(bases), same)
-            .select("queue", "doc_id", (F.col("base") + F.col("before")).alias("start"), "tokens", "ids")
-            .mapInArrow(lambda batches: releasing_memory(_place(batches, layout, numbers)), PIECES))
+    return placed.mapInArrow(lambda batches: releasing_memory(_place(batches, layout, numbers)), PIECES)

@@ -226,6 +226,14 @@ def test_packing_uses_every_token_once(docs):
         assert end == 256 or number == max(rows)
 
 
+def test_very_many_sources_are_packed_like_few(spark, monkeypatch):
+    rows = [(i, "river stone light " * (i % 40), None if i % 9 == 0 else f"s{i % 7}") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    few = packing.pack(table, tokenizer_json("word_bpe_49k.json"), 2, window=1000, sequence=256).collect()
+    monkeypatch.setattr(packing, "MOST_QUEUES", 3)
+    assert sorted(packing.pack(table, tokenizer_json("word_bpe_49k.json"), 2, window=1000, sequence=256).collect()) == sorted(few)
+
+
 def test_windows_hold_sources_in_proportion():
     layout = packing.Layout([70_000, 20_000, 10_000, 3], 1000, 100)
     given = np.array([layout.given(w) for w in range(layout.windows + 1)])
