@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.llm import exact_dedup, language, mixing, packing, sharding, simhash, token_counts, token_files, warc
+from pitchtrace.llm import (exact_dedup, importance, language, mixing, packing, sharding, simhash, token_counts, token_files,
+                            vectors, warc)
 from pitchtrace.llm.common import broadcast_if_small, checkpointed, new_folder
 from pitchtrace.llm.tokens import tokenizer_json
 
@@ -85,3 +86,15 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.interleaved_shards(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their word pairs resemble the benchmark's; all documents are scored."""
+    target = spark.read.parquet(f"{tables_dir}/benchmark.parquet").select("text")
+    return importance.resample(_documents(spark, tables_dir, "doc_id", "text"), target, percent=25, least_words=20, seed=7)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with the number of others at a cosine of 0.95 or more, and the group that such links connect."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return vectors.near_duplicates(rows, "vec_id", "embedding", least_cosine=0.95)
