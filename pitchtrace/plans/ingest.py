@@ -22,6 +22,7 @@ from pitchtrace.operators.normalize import replace_matches, timeframe_table, tra
 from pitchtrace.operators.quality import table_shapes
 from pitchtrace.functions.json_text import is_json_object
 from pitchtrace.session import stage
+from pitchtrace.sources import files
 from pitchtrace.sources.documents import document_schema, parse_documents
 from pitchtrace.sources.manifest import listed_matches, select_matches
 from pitchtrace.sources.tables import read_path, table_path
@@ -121,6 +122,18 @@ def ingest_matches(spark: SparkSession, manifest: DataFrame, lines: DataFrame, d
     return shapes_of(spark, out_dir, TRACKING_TABLES + METADATA_TABLES)
 
 
+def ingest_raw_files(spark: SparkSession, manifest: DataFrame, tracking_dir: str, documents_dir: str, out_dir: str) -> DataFrame:
+    """As ``ingest_matches``, from the files that the manifest names in two folders; returns the observations.
+
+    No other file is opened. The job fails before it writes if a listed file is missing or holds anything that ingest rejects.
+    """
+    listed = listed_matches(manifest).select("metadata_file", "tracking_file").collect()  # the matches of one delivery
+    lines = files.tracking_lines(spark, tracking_dir, sorted({r["tracking_file"] for r in listed}))
+    documents = files.match_documents(spark, documents_dir, sorted({r["metadata_file"] for r in listed}))
+    ingest_matches(spark, manifest, lines, documents, out_dir)
+    return read_output(spark, out_dir, "trackable_object")
+
+
 def ingest_new_matches(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
                        observations: DataFrame, frames: DataFrame, out_dir: str) -> DataFrame:
     """Merge listed matches into existing tables, replacing whole matches; returns the new observations.

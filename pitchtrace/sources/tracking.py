@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchtrace import schemas
 from pitchtrace.functions.json_text import is_json_object, object_of, read_listed
@@ -18,6 +19,23 @@ REASONS = ("not_json", "bad_type", "null_frame", "null_possession", "null_corner
            "corner_count", "null_data")
 
 
+def _retyped(dtype: T.DataType, types: dict[type, T.DataType]) -> T.DataType:
+    """``dtype`` with every field of a type in ``types`` replaced."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _retyped(f.dataType, types)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_retyped(dtype.elementType, types))
+    return types.get(type(dtype), dtype)
+
+
+# Read as text, a number or an object would pass for one. A variant remembers what it was.
+TYPED_RECORD = _retyped(schemas.FRAME_RECORD, {T.StringType: T.VariantType()})
+# Whole numbers written with a fraction or an exponent (1.0, 1e0): decimals keep all digits, but also take
+# numbers in quotes, which doubles reject.
+EXACT_RECORD = _retyped(TYPED_RECORD, {T.LongType: T.DecimalType(38, 18)})
+ROUGH_RECORD = _retyped(TYPED_RECORD, {T.LongType: T.DoubleType()})
+
+
 def is_blank(line: Column) -> Column:
     """Empty or only white space (space, tab, CR, LF, FF, VT)."""
     return F.regexp_like(line, F.lit(r"^\s*$"))
@@ -26,15 +44,40 @@ def is_blank(line: Column) -> Column:
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Drop blank lines and add ``record``, the struct parsed from the line, and ``readable``.
 
-    ``readable`` is false if the line is not one JSON object that fits the record schema. The parse is the
-    output of a generator: the optimizer moves plain expressions into every filter and join condition that
-    reads them, and would parse a line once for each.
+    ``readable`` is false if the line is not one JSON object that fits the record schema. Only lines that hold
+    a whole number with a fraction or exponent are parsed more than once. The results are outputs of generators: the
+    optimizer moves plain expressions into every filter and join condition that reads them, and would parse a
+    line once for each.
     """
     line = F.col(line_col)
-    parsed = (lines.where(~is_blank(line))
-              .withColumn("listed", F.explode(F.array(read_listed(line, schemas.FRAME_RECORD)))))
+    listed = (lines.where(~is_blank(line))
+              .withColumn("listed", F.explode(F.array(read_listed(line, TYPED_RECORD)))))
     record, readable = object_of(F.col("listed"), line)
-    return parsed.withColumns({"record": record, "readable": readable}).drop("listed")
+    found = F.when(readable, _parsed(record, _fits(record))).otherwise(_parsed(*_with_fractions(line)))
+    return (listed.withColumn("parsed", F.explode(F.array(found)))
+            .withColumns({"record": F.col("parsed.record"), "readable": F.col("parsed.readable")}).drop("listed", "parsed"))
+
+
+def _parsed(record: Column, readable: Column) -> Column:
+    fields = F.struct(*(record[f.name].try_cast(f.dataType).alias(f.name) for f in schemas.FRAME_RECORD.fields))
+    return F.struct(fields.alias("record"), F.coalesce(readable, F.lit(False)).alias("readable"))
+
+
+def _fits(record: Column) -> Column:
+    """Whether text fields hold text or null, and no element of ``data`` is null."""
+    texts = [record["timestamp"], record["possession"]["group"]]
+    checks = [F.coalesce(F.schema_of_variant(t).isin("STRING", "VOID"), F.lit(True)) for t in texts]
+    return checks[0] & checks[1] & ~F.coalesce(F.exists(record["data"], lambda o: o.isNull()), F.lit(False))
+
+
+def _with_fractions(line: Column) -> tuple[Column, Column]:
+    """As ``object_of``, for lines whose whole numbers may have a fraction of zero or an exponent."""
+    record, readable = object_of(read_listed(line, EXACT_RECORD), line)
+    _, numbers = object_of(read_listed(line, ROUGH_RECORD), line)
+    values = F.concat(F.array(record["frame"], record["period"], record["possession"]["trackable_object"]),
+                      *(F.coalesce(record["data"][name], F.array()) for name in ("track_id", "trackable_object")))
+    whole = F.forall(values, lambda v: F.coalesce(v.try_cast("bigint") == v, v.isNull()))
+    return record, readable & numbers & whole & _fits(record)
 
 
 def rejection_reason(record: Column, line: Column, checks: tuple[str, ...] = REASONS) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchtrace import schemas
 from pitchtrace.operators.normalize import timeframe_table, trackable_object_table
-from pitchtrace.sources.files import numbered_lines
+from pitchtrace.sources.files import TRACKING_FILES, numbered_lines, split_lines
 from pitchtrace.sources.tables import read_path
 from pitchtrace.sources.tracking import parse_records, rejection_reason
 
@@ -24,7 +24,7 @@ MATCH_FROM_FILE = r"^(.*)_tracking\.txt$"
 NEVER = "36500d"
 OUTPUTS = ("trackable_object", "timeframe", "quarantine")
 
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 
 
 def _match_id(file_name):
@@ -33,7 +33,9 @@ def _match_id(file_name):
 
 
 def process_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Parse one micro-batch and write its three outputs under ``batch_id=<id>``."""
+    """Parse one micro-batch and write its three outputs under ``batch_id=<id>``. Lines of text files are numbered first."""
+    if "line_no" not in batch.columns:
+        batch = numbered_lines(batch)
     parsed = (parse_records(batch)
               .withColumn("reason", rejection_reason(F.col("record"), F.col("line")))
               .withColumn("match_id", _match_id(F.col("file_name")))
@@ -44,7 +46,7 @@ def process_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
         outputs = {
             "trackable_object": trackable_object_table(good),
             "timeframe": timeframe_table(good),
-            "quarantine": parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
+            "quarantine": parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
@@ -58,7 +60,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     """Start the stream over Parquet files of tracking lines in ``source_dir``.
 
     With ``text_files`` the folder holds the raw ``*_tracking.txt`` files
-    instead. With ``available_now`` it processes everything present and stops;
+    instead, and files with other names are ignored. With ``available_now`` it processes everything present and stops;
     otherwise it keeps polling the folder for new files. A batch takes at most
     ``files_per_batch`` files, and no file is too old to be read.
     """
@@ -66,7 +68,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if text_files:
-        stream = numbered_lines(reader.option("wholetext", "true").text(source_dir))
+        stream = split_lines(reader.option("pathGlobFilter", file_glob or TRACKING_FILES).text(source_dir))
     else:
         stream = reader.schema(schemas.TRACKING_LINES).parquet(source_dir)
     writer = (stream.writeStream

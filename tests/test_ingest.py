@@ -69,6 +69,35 @@ def test_validation_names_the_first_failing_check(spark):
     assert found == {i + 3: reason for i, reason in enumerate(BAD_LINES)}
 
 
+# Fields of made-up lines whose values do not fit them, and others whose values do.
+MISFITS = ['"frame":1.5', '"frame":"1"', '"frame":"1.0"', '"frame":1e30', '"frame":99999999999999999999', '"period":true',
+           '"timestamp":5', '"timestamp":{"a":"b"}', '"possession":[]', '"possession":{"group":7}', '"possession":{"trackable_object":1.2}',
+           '"image_corners_projection":{}', '"image_corners_projection":["1"]', '"data":{}', '"data":[null]', '"data":[5]',
+           '"data":[{"x":"1"}]', '"data":[{"track_id":2.5}]', '"data":[{"track_id":1.0},{"trackable_object":"a"}]']
+FITTING = ['"frame":1.0', '"frame":1e0', '"period":2.00', '"timestamp":null', '"possession":{"group":null,"trackable_object":3.0}',
+           '"data":[{"track_id":9007199254740993.0,"trackable_object":1e1,"x":null,"y":2}]', '"other":[null,{"frame":"x"}]',
+           '"image_corners_projection":[1,2.5,3,4,5,6,7,null]']
+
+
+def _with_field(field: str) -> str:
+    """A good line with one field replaced or added."""
+    fields = {"frame": '"frame":1', "possession": '"possession":{}', "image_corners_projection": '"image_corners_projection":[]', "data": '"data":[]'}
+    return "{" + ",".join({**fields, field.split('"')[1]: field}.values()) + "}"
+
+
+def test_values_must_fit_their_fields(spark):
+    lines = _lines(spark, {"1_tracking.txt": [_with_field(f) for f in [*MISFITS, *FITTING]]})
+    found = {r["line_no"]: r["reason"] for r in tracking.line_rejections(lines).collect()}
+    assert found == {i + 1: "bad_type" for i in range(len(MISFITS))}
+
+
+def test_whole_numbers_with_a_fraction_are_read_exactly(spark):
+    lines = _lines(spark, {"1_tracking.txt": [_with_field(f) for f in FITTING]})
+    records = tracking.validated_scan(select_matches(_manifest(spark, ["1"]), lines))
+    assert {r["frame"] for r in records.collect()} == {1}
+    assert [tuple(r) for r in normalize.trackable_object_table(records).collect()] == [(1, "1", 9007199254740993, 10, None, 2.0, None)]
+
+
 @pytest.mark.parametrize("reason", sorted(BAD_LINES))
 def test_ingest_fails_and_writes_nothing(spark, scratch_dir, reason):
     manifest = _manifest(spark, ["1"])
