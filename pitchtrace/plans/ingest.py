@@ -20,6 +20,7 @@ from pitchtrace import schemas
 from pitchtrace.operators import metadata as meta
 from pitchtrace.operators.normalize import replace_matches, timeframe_table, trackable_object_table
 from pitchtrace.operators.quality import table_shapes
+from pitchtrace.operators.spread import spread_by_window
 from pitchtrace.functions.json_text import is_json_object
 from pitchtrace.session import stage
 from pitchtrace.sources import files
@@ -149,6 +150,23 @@ def ingest_new_matches(spark: SparkSession, manifest: DataFrame, lines: DataFram
     return read_output(spark, out_dir, "trackable_object")
 
 
+def store_spread(observations: DataFrame, table_dir: str) -> None:
+    """Write the two-minute spread totals of all matches, with a folder per match."""
+    write_table(spread_by_window(observations), table_dir, "spread_by_window", by_match=True)
+
+
+def refresh_spread(spark: SparkSession, manifest: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:
+    """Recompute the stored spread totals of the listed matches from their files; returns all stored totals.
+
+    Only the new files are read, and only the listed matches' folders are written. A bad line fails the job
+    before anything is written, and running it again gives the same table.
+    """
+    records = validated_records(manifest, lines)
+    totals = stage(spread_by_window(trackable_object_table(records)))
+    overwrite_matches(totals, manifest, table_path(table_dir, "spread_by_window"))
+    return read_path(spark, table_path(table_dir, "spread_by_window"), totals.schema)
+
+
 def parquet_roundtrip(spark: SparkSession, observations: DataFrame, frames: DataFrame, out_dir: str) -> DataFrame:
     """Write both tracking tables one folder per match and read the observations back."""
     write_table(observations, out_dir, "trackable_object", by_match=True)
@@ -156,6 +174,15 @@ def parquet_roundtrip(spark: SparkSession, observations: DataFrame, frames: Data
     return read_output(spark, out_dir, "trackable_object")
 
 
+def overwrite_matches(fresh: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Replace the matches listed in ``manifest`` by ``fresh`` in a table with a folder per match; no other folder is touched."""
+    (fresh.hint("rebalance", "match_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("match_id").parquet(path))
+    empty = manifest.select("match_id").distinct().join(fresh.select("match_id").distinct(), "match_id", "left_anti")
+    for row in empty.collect():  # at most the matches of one delivery
+        fresh.drop("match_id").limit(0).write.mode("overwrite").parquet(f"{path}/match_id={row['match_id']}")
+
+
 def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: DataFrame, table_dir: str,
                              names: tuple[str, ...] = TRACKING_TABLES) -> DataFrame:
     """Replace the listed matches inside the match-partitioned tables ``names`` at ``table_dir``.
@@ -170,10 +197,5 @@ def replace_matches_in_place(spark: SparkSession, manifest: DataFrame, lines: Da
     records = validated_records(manifest, lines)
     builders = {"trackable_object": trackable_object_table, "timeframe": timeframe_table}
     for name in names:
-        fresh, path = builders[name](records), table_path(table_dir, name)
-        (fresh.hint("rebalance", "match_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("match_id").parquet(path))
-        empty = manifest.select("match_id").distinct().join(fresh.select("match_id").distinct(), "match_id", "left_anti")
-        for row in empty.collect():  # at most the matches of one delivery
-            fresh.drop("match_id").limit(0).write.mode("overwrite").parquet(f"{path}/match_id={row['match_id']}")
+        overwrite_matches(builders[name](records), manifest, table_path(table_dir, name))
     return read_output(spark, table_dir, "trackable_object")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.operators import frames as frame_ops
-from pitchtrace.operators import intensity, metadata, movement, normalize, passing, possession, quality, spread, teams
+from pitchtrace.operators import (corrections, intensity, metadata, movement, normalize, passing, possession, quality, readings, season,
+                                  spread, teams)
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
@@ -301,6 +302,22 @@ def peak_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.peak_intensity(_t(spark, tables_dir, "trackable_object"))
 
 
+def observation_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations with the last clock read from the broadcast."""
+    return readings.observation_clock(_t(spark, tables_dir, "trackable_object"), _t(spark, tables_dir, "clock_readings"))
+
+
+def player_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season totals per player."""
+    documents = docs_source.parse_documents(_t(spark, tables_dir, "match_documents"), docs_source.DOCUMENT)
+    return season.player_season(_t(spark, tables_dir, "trackable_object"), documents)
+
+
+def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each corrected match changes in the stored observations."""
+    return corrections.correction_report(_t(spark, tables_dir, "match_archive"), _t(spark, tables_dir, "match_corrections"))
+
+
 def distance_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per identified player and match, total distance, rows and frame span."""
     return movement.distance_covered(_t(spark, tables_dir, "trackable_object"))

@@ -8,6 +8,8 @@ from pitchtrace import schemas
 
 DECLARED = {
     "trackable_object": schemas.TRACKABLE_OBJECT,
+    "match_archive": schemas.TRACKABLE_OBJECT,
+    "match_corrections": schemas.TRACKABLE_OBJECT,
     "timeframe": schemas.TIMEFRAME,
     "tracking_lines": schemas.TRACKING_LINES,
     "match_documents": schemas.MATCH_DOCUMENTS,

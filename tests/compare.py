@@ -8,7 +8,8 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("trackable_object", "timeframe", "tracking_lines", "match_documents", "match_manifest")
+TABLES = ("trackable_object", "timeframe", "tracking_lines", "match_documents", "match_manifest", "clock_readings", "match_archive",
+          "match_corrections")
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
