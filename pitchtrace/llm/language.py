@@ -7,7 +7,6 @@ best likelihood after a penalty for each further language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from pitchtrace.llm.common import releasing_memory
 
 BUCKET_BITS = 16
 NGRAM = 4  # bytes
-LETTER = re.compile(r"[^\W\d_]")
 STEPS = 20
 UNKNOWN = "und"
 RESULT = "lang string, score double, shares map<string,double>"
@@ -35,6 +33,10 @@ class LanguageModel:
     likelihood: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    return next(filter(str.isalpha, text), None) is not None
+
+
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the hashed byte n-grams of a lower-cased text, with their counts.
 
@@ -105,7 +107,7 @@ def infer(model: LanguageModel, text: str | None, penalty: float = 4.0) -> tuple
     than ``penalty`` times the log of the number of n-grams. A null text, one without a letter, and any
     text under a model without languages are ``und`` with score 0.
     """
-    if not text or not model.languages or not LETTER.search(text):
+    if not text or not model.languages or not has_letter(text):
         return UNKNOWN, 0.0, {}
     buckets, counts = ngrams(text)
     likelihood, total = model.likelihood[buckets], float(counts.sum())
@@ -121,14 +123,14 @@ def infer(model: LanguageModel, text: str | None, penalty: float = 4.0) -> tuple
     return main, shares[main], shares
 
 
-def known_share(model: LanguageModel, text: str | None) -> float:
+def known_share(model: LanguageModel, text: str | None) -> float | None:
     """The part of a text (0 to 1) that the known languages explain together.
 
-    What they don't explain falls to a background that gives every n-gram the same probability. A null text, one without
-    a letter, and any text under a model without languages have 0.
+    What they don't explain falls to a background that gives every n-gram the same probability. A null text and one without
+    a letter have none, and neither has any text under a model without languages.
     """
-    if not text or not model.languages or not LETTER.search(text):
-        return 0.0
+    if not text or not model.languages or not has_letter(text):
+        return None
     buckets, counts = ngrams(text)
     background = np.full(len(buckets), 1 / (1 << BUCKET_BITS), np.float32)
     shares, _ = _fit(np.column_stack([model.likelihood[buckets], background]), counts, float(counts.sum()))

@@ -19,6 +19,7 @@ from pitchtrace.llm import (exact_dedup, language, mixing, packing, range_coder,
 from pitchtrace.llm.common import new_folder, running_total
 from pitchtrace.llm.components import components
 from pitchtrace.llm.tokens import WordEncoder, tokenizer_json
+from pitchtrace.llm.word_tokens import LetterEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, row string"
 WORDS = "alpha beta gamma delta omega river stone light Über naïve 42 x y".split()
@@ -208,6 +209,19 @@ def test_letters_that_become_several_leave_other_words_intact(word):
     assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
 
 
+@pytest.mark.parametrize("max_words", [8, 10_000])
+def test_letter_encoder_gives_the_ids_of_whole_texts(max_words):
+    """Signs, marks, capitals of several scripts, special tokens and odd blanks; a small cache forgets between batches."""
+    definition = tokenizer_json("word_bpe_49k.json")
+    whole, encoder = Tokenizer.from_str(definition), LetterEncoder(definition, max_words)
+    texts = [*_texts(), "it's IT'S 'S 'll  ok, ok. OK?! a.b;c :x: ,", "<|ENDOFTEXT|> a<|endoftext|>B", "\x1c a\x85b\u3000c x\xa0y", "ΣΑΣ ΌΣΟΣ, Москва. ŉ ǅ ﬁ",
+             "H\u0331 h\u0331 E\u0301 e\u0301,", "İstanbul DİYARBAKIR. ß ẞ", "\u0958\u0932\u092e \u09ac\u09dc \u09a8\u09df\u09a8,", "12,5 ½ x2 2x é: ―é"]
+    for batch in (texts, texts[::-1], texts[:9]):
+        ids, sizes = encoder.encode(batch)
+        want = [whole.encode(t or "", add_special_tokens=False).ids for t in batch]
+        assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
 def test_packing_uses_every_token_once(docs):
     definition = tokenizer_json("word_bpe_49k.json")
     whole = Tokenizer.from_str(definition)
