@@ -13,6 +13,7 @@ from pitchtrace.llm.common import broadcast_if_small, checkpointed
 from pitchtrace.llm.tokens import tokenizer_json
 
 LEAST_SHARE = 0.5
+JUDGED_BYTES = 200
 END_ID = 2
 
 
@@ -30,9 +31,18 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mostly in the languages that the labelled documents have, in one of them or in several."""
-    known = language.detect_known_share(language.train(docs), F.col("text"))
-    return docs.select(F.struct("*").alias("row"), known.alias("known")).filter(F.col("known") >= LEAST_SHARE).select("row.*")
+    """Documents in the languages that the labelled documents have, in one of them or in several.
+
+    A document goes if it has no letter, or if known languages explain less than half of it and leave 200 bytes or more
+    unexplained: a shorter stretch, such as a name or a line of code, is too little to judge by. If no document has a
+    label, all stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = docs.select(F.struct("*").alias("row"), language.detect_known_share(model, F.col("text")).alias("known"))
+    unexplained = (1 - F.col("known")) * F.octet_length("row.text")
+    return found.filter((F.col("known") >= LEAST_SHARE) | (unexplained < JUDGED_BYTES)).select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,16 +56,16 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
+    """The document with the least id of each group of near duplicates. Null texts and texts without words are alike."""
     groups = checkpointed(simhash.near_duplicates(_keyed(docs).drop("source"), shingle_words=4, distance=4)
                           .select("component", F.struct("doc_id", "text_key").alias("key")))
-    first = groups.groupBy("component").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    first = checkpointed(groups.groupBy("component").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
     dropped = groups.join(first, "component").filter(~F.col("key").eqNullSafe(F.col("first")))
     return _without(docs, dropped.select("key.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice."""
+    """Documents as often as the mix takes them: not at all, once or twice. Texts without words are taken like others."""
     mix = mixing.mix_sources(_keyed(docs)).groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies"))
     taken = mix.filter("copies > 0").select(F.col("doc_id").alias("taken_id"), "text_key", "copies")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
