@@ -9,35 +9,38 @@ queue sums, and token ids are shuffled only if there are too many queues for one
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitchtrace.llm.common import broadcast_if_small, checkpointed, releasing_memory, running_total
-from pitchtrace.llm.tokens import WordEncoder, text_groups, word_encoder
-from pitchtrace.llm.word_tokens import LetterEncoder, letter_encoder
+from pitchtrace.llm.tokens import WordEncoder, text_groups
+from pitchtrace.llm.word_tokens import LetterEncoder
 
 SEQUENCE = 4096
 WINDOW = 16 * SEQUENCE
 MOST_QUEUES = 4096
 CACHED_PIECES = 400_000  # workers hold the cache while the executor does other work
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 ENCODED = "part int, queue string, doc_id long, before long, tokens long, ids binary"
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length int")
 
 
+@lru_cache(maxsize=1)
 def _encoder(definition: str) -> LetterEncoder | WordEncoder:
-    """The faster encoder if the tokenizer drops white space and marks the ends of words."""
-    if json.loads(definition)["model"].get("end_of_word_suffix"):
-        return letter_encoder(definition, CACHED_WORDS)
-    return word_encoder(definition, CACHED_PIECES)
+    """This Python worker's encoder: the faster one if the tokenizer drops white space and marks the ends of words."""
+    tokenizer = Tokenizer.from_str(definition)
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        return LetterEncoder(tokenizer, CACHED_WORDS)
+    return WordEncoder(definition, CACHED_PIECES)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:

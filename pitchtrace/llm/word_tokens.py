@@ -6,16 +6,14 @@ plain letters, alone or before a closing sign, skip the tokenizer's own normalis
 
 from __future__ import annotations
 
-import json
 import os
 from collections import defaultdict
-from functools import lru_cache
 from itertools import chain, count, islice
 from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from pitchtrace.llm.tokens import _room, _runs, _sums
 
@@ -32,15 +30,14 @@ CHUNK = 4096
 class LetterEncoder:
     """Encodes texts word by word; of more than about ``max_words`` words, it forgets those used once."""
 
-    def __init__(self, definition: str, max_words: int) -> None:
+    def __init__(self, tokenizer: Tokenizer, max_words: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-        self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
-        parts = json.loads(definition)
-        self.letters = Tokenizer.from_str(json.dumps(parts | {
-            "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None, "added_tokens": []}))
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.tokenizer, self.max_words = tokenizer, max_words
+        self.letters = Tokenizer(tokenizer.model)  # the same vocabulary without normalisation
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
-            self.ends[number] = token.endswith(parts["model"]["end_of_word_suffix"])
+            self.ends[number] = token.endswith(tokenizer.model.end_of_word_suffix)
         shown = ByteLevel(add_prefix_space=False, use_regex=False)  # how the vocabulary writes bytes beyond ASCII
         self.shown = {byte: char for c in map(chr, range(0x80, len(LETTERS)))
                       for byte, char in zip(c.encode(), shown.pre_tokenize_str(c)[0][0])}
@@ -116,9 +113,3 @@ class LetterEncoder:
         self.ids = _room(self.ids, self.used + len(ids))
         self.ids[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
-
-
-@lru_cache(maxsize=1)
-def letter_encoder(definition: str, max_words: int) -> LetterEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return LetterEncoder(definition, max_words)

@@ -213,7 +213,7 @@ def test_letters_that_become_several_leave_other_words_intact(word):
 def test_letter_encoder_gives_the_ids_of_whole_texts(max_words):
     """Signs, marks, capitals of several scripts, special tokens and odd blanks; a small cache forgets between batches."""
     definition = tokenizer_json("word_bpe_49k.json")
-    whole, encoder = Tokenizer.from_str(definition), LetterEncoder(definition, max_words)
+    whole, encoder = Tokenizer.from_str(definition), LetterEncoder(Tokenizer.from_str(definition), max_words)
     texts = [*_texts(), "it's IT'S 'S 'll  ok, ok. OK?! a.b;c :x: ,", "<|ENDOFTEXT|> a<|endoftext|>B", "\x1c a\x85b\u3000c x\xa0y", "ΣΑΣ ΌΣΟΣ, Москва. ŉ ǅ ﬁ",
              "H\u0331 h\u0331 E\u0301 e\u0301,", "İstanbul DİYARBAKIR. ß ẞ", "\u0958\u0932\u092e \u09ac\u09dc \u09a8\u09df\u09a8,", "12,5 ½ x2 2x é: ―é"]
     for batch in (texts, texts[::-1], texts[:9]):
