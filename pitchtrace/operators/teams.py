@@ -20,14 +20,14 @@ CELL_METRES = 5
 SIDES = {"home": "home team", "away": "away team"}
 
 
-def _finite(value: Column) -> Column:
+def finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
 
 
 def player_positions(observations: DataFrame) -> DataFrame:
     """Rows of identified players (no height) with a usable position."""
     return player_observations(observations).where(
-        F.col("trackable_object").isNotNull() & _finite(F.col("x")) & _finite(F.col("y")))
+        F.col("trackable_object").isNotNull() & finite(F.col("x")) & finite(F.col("y")))
 
 
 def memberships(parsed: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.operators import frames as frame_ops
-from pitchtrace.operators import (corrections, intensity, metadata, movement, normalize, passing, possession, quality, readings, season,
-                                  spread, teams)
+from pitchtrace.operators import (control, corrections, intensity, metadata, movement, normalize, passing, possession, quality, readings, season,
+                                  spread, teams, tracks)
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
@@ -313,6 +313,17 @@ def player_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season.player_season(_t(spark, tables_dir, "trackable_object"), documents)
 
 
+def pitch_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the pitch each team controls in every frame."""
+    documents = docs_source.parse_documents(_t(spark, tables_dir, "match_documents"), docs_source.DOCUMENT)
+    return control.pitch_control(_t(spark, tables_dir, "trackable_object"), documents)
+
+
+def join_broken_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track with the first track of its chain."""
+    return tracks.join_broken_tracks(_t(spark, tables_dir, "trackable_object"))
+
+
 def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each corrected match changes in the stored observations."""
     return corrections.correction_report(_t(spark, tables_dir, "match_archive"), _t(spark, tables_dir, "match_corrections"))
