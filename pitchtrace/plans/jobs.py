@@ -23,7 +23,7 @@ from pitchtrace.sources import documents as docs_source
 from pitchtrace.sources import tracking
 from pitchtrace.sources.manifest import select_matches as lines_of_listed
 from pitchtrace.sources.tables import read_table
-from pitchtrace.streaming import tracking_stream
+from pitchtrace.streaming import live_distance, tracking_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,6 +100,13 @@ def tracking_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking_stream.read_stream_output(spark, f"{out}/tables", "trackable_object")
 
 
+def live_five_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the tracking-lines table and keep every player's distance over five minutes up to date."""
+    out = _out(spark, "live_five_minutes", tables_dir)
+    live_distance.start(spark, f"{tables_dir.rstrip('/')}/tracking_lines.parque[t]", f"{out}/tables", f"{out}/checkpoint").awaitTermination()
+    return live_distance.read_sums(spark, f"{out}/tables")
+
+
 def tracking_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected raw tracking line with its reason, written to a quarantine table."""
     out = _out(spark, "tracking_line_validation", tables_dir)

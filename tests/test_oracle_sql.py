@@ -18,3 +18,10 @@ def test_report_matches_oracle(spark, data_root, name, scale):
     expected = duckdb_result(oracle_sql(name), tables)
     result = getattr(jobs, name)(spark, tables)
     assert compare(result, expected) == []
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_live_sums_are_those_of_all_good_lines(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    streamed = oracle_sql("rolling_distance").replace("FROM trackable_object", f"FROM ({oracle_sql('tracking_stream_ingest')})")
+    assert compare(jobs.live_five_minutes(spark, tables), duckdb_result(streamed, tables)) == []
