@@ -28,24 +28,24 @@ SEQUENCE = 4096
 WINDOW = 16 * SEQUENCE
 MOST_QUEUES = 4096
 CACHED_PIECES = 400_000  # workers hold the cache while the executor does other work
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 ENCODED = "part int, queue string, doc_id long, before long, tokens long, ids binary"
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length int")
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> LetterEncoder | WordEncoder:
+def _encoder(definition: str, cached_words: int) -> LetterEncoder | WordEncoder:
     """This Python worker's encoder: the faster one if the tokenizer drops white space and marks the ends of words."""
     tokenizer = Tokenizer.from_str(definition)
     if getattr(tokenizer.model, "end_of_word_suffix", None):
-        return LetterEncoder(tokenizer, CACHED_WORDS)
+        return LetterEncoder(tokenizer, cached_words)
     return WordEncoder(definition, CACHED_PIECES)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, cached_words: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document, with the number of ids that this task put into the same queue before."""
-    encoder, part = _encoder(definition), TaskContext.get().partitionId()
+    encoder, part = _encoder(definition, cached_words), TaskContext.get().partitionId()
     width = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     given: dict[str | None, int] = defaultdict(int)
     for batch in batches:
@@ -160,7 +160,8 @@ def _pack_many(placed: DataFrame, sizes: DataFrame, window: int, sequence: int)
             .mapInArrow(lambda batches: releasing_memory(_split(batches, layout)), PIECES))
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, sequence: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, sequence: int = SEQUENCE,
+         cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack all documents into sequences of ``sequence`` tokens, every window holding the sources in proportion.
 
     Needs ``doc_id, text, source``; other columns are left out. ``tokenizer`` is the definition of a tokenizer, and
@@ -168,10 +169,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, seq
     the document, its ids (little-endian, 32 bits), the sequence and the offset there, and the sequence's length with
     padding. Every token lies in exactly one piece. The proportions are those of all tokens, the only ones that every
     window can hold when nothing is dropped or repeated. A null text counts as empty and gives its end id,
-    a null source is a source of its own, and repeated rows are packed as often as they occur.
+    a null source is a source of its own, and repeated rows are packed as often as they occur. Each Python worker remembers
+    the ids of about ``cached_words`` words, at some 200 bytes a word.
     """
     queued = docs.select(F.col("source").cast("string").alias("queue"), F.col("doc_id").cast("long"), "text")
-    encoded = checkpointed(queued.mapInArrow(lambda batches: releasing_memory(_encode(batches, tokenizer, end_id)), ENCODED))
+    encoded = checkpointed(queued.mapInArrow(lambda batches: releasing_memory(_encode(batches, tokenizer, end_id, cached_words)), ENCODED))
     sums = encoded.groupBy("part", "queue").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select(F.col("part").alias("in_part"), F.col("queue").alias("in_queue"),
