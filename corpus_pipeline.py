@@ -14,6 +14,7 @@ from pitchtrace.llm.tokens import tokenizer_json
 
 LEAST_SHARE = 0.5
 JUDGED_BYTES = 200
+CACHED_WORDS = 300_000  # workers still hold memory from the stages before
 END_ID = 2
 
 
@@ -76,7 +77,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 4096, each stretch of them holding the sources in proportion."""
-    return packing.pack(docs, tokenizer_json("word_bpe_49k.json"), END_ID)
+    return packing.pack(docs, tokenizer_json("word_bpe_49k.json"), END_ID, cached_words=CACHED_WORDS)
 
 
 STAGES = [
