@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.operators import frames as frame_ops
-from pitchtrace.operators import (control, corrections, intensity, metadata, movement, normalize, passing, possession, quality, readings, season,
+from pitchtrace.operators import (control, corrections, intensity, metadata, movement, normalize, passing, possession, quality, readings, runs, season,
                                   spread, teams, tracks)
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
@@ -331,6 +331,11 @@ def join_broken_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.join_broken_tracks(_t(spark, tables_dir, "trackable_object"))
 
 
+def similar_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar runs of other players for every five-second run."""
+    return runs.similar_runs(_t(spark, tables_dir, "trackable_object"))
+
+
 def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each corrected match changes in the stored observations."""
     return corrections.correction_report(_t(spark, tables_dir, "match_archive"), _t(spark, tables_dir, "match_corrections"))
