@@ -23,7 +23,8 @@ BUCKET_SECONDS = 120
 BUCKET_FRAMES = FPS * BUCKET_SECONDS
 
 
-def _weighted_positions(observations: DataFrame) -> DataFrame:
+def weighted_positions(observations: DataFrame) -> DataFrame:
+    """Distinct positions of identified objects, with the number of exact copies of each."""
     return (observations.where(F.col("trackable_object").isNotNull())
             .groupBy("match_id", "frame", "trackable_object", "x", "y")
             .agg(F.count(F.lit(1)).alias("copies")))
@@ -31,7 +32,11 @@ def _weighted_positions(observations: DataFrame) -> DataFrame:
 
 def weighted_pairs(observations: DataFrame) -> DataFrame:
     """Distinct pairs (a < b) per frame with distance and ``weight`` (copies of a x copies of b)."""
-    positions = _weighted_positions(observations)
+    return pairs_of_positions(weighted_positions(observations))
+
+
+def pairs_of_positions(positions: DataFrame) -> DataFrame:
+    """``weighted_pairs`` of positions that are collapsed already; without a shuffle if they are stored by frame."""
     a = positions.select("match_id", "frame", F.col("trackable_object").alias("object_a"),
                          F.col("x").alias("xa"), F.col("y").alias("ya"), F.col("copies").alias("wa"))
     b = positions.select("match_id", "frame", F.col("trackable_object").alias("object_b"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from importlib import resources
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from pitchtrace.operators import (control, corrections, intensity, metadata, mov
 from pitchtrace.plans import ingest
 from pitchtrace.session import output_dir, stage
 from pitchtrace.sources import documents as docs_source
-from pitchtrace.sources import tracking
+from pitchtrace.sources import frame_store, tracking
 from pitchtrace.sources.manifest import select_matches as lines_of_listed
 from pitchtrace.sources.tables import read_table
 from pitchtrace.streaming import live_distance, tracking_stream
 
+POSITIONS_PER_BUCKET = 10_000_000
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -387,6 +390,17 @@ def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.pairwise_distances(_t(spark, tables_dir, "trackable_object"))
 
 
+def frame_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All distinct pairs of positions in each frame, joined without a shuffle from positions stored by frame.
+
+    Every call stores the positions in a folder of its own.
+    """
+    observations, name = _t(spark, tables_dir, "trackable_object"), f"positions_{uuid4().hex}"
+    buckets = max(observations.count() // POSITIONS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    return spread.pairs_of_positions(frame_store.write_positions(
+        spread.weighted_positions(observations), name, _out(spark, name, tables_dir), buckets))
+
+
 def spread_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed pairwise distance per match and two-minute bucket."""
     return spread.spread_by_window(_t(spark, tables_dir, "trackable_object"))
