@@ -6,12 +6,15 @@ from collections.abc import Iterator
 from typing import TypeVar
 from uuid import uuid4
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.session import shared_dir
 
+LEAST_LONG = -(1 << 63)
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 T = TypeVar("T")
 
@@ -70,6 +73,35 @@ def running_total(df: DataFrame, order: list[str], amount: Column, name: str) ->
             .select("row.*", (F.col("base") + F.col("inside")).alias(name)))
 
 
+def with_next(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add column ``name``: ``value`` of the next row in descending order of the long ``key``. The first row follows the last.
+
+    Nulls come last; rows with equal keys follow each other by a hash of ``value``. The rows are dealt into ranges of keys,
+    eight for each shuffle partition, and each range also gets the row that follows it. The driver sees only the bounds of the
+    ranges, as in any range partitioning.
+    """
+    ranges = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.drop(name).select(F.struct("*").alias("row"), F.coalesce(key, F.lit(LEAST_LONG)).alias("place"), F.xxhash64(value).alias("tie"))
+    cuts = rows.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    bounds = np.unique(np.array([min(int(c), -LEAST_LONG - 1) for c in cuts], np.int64))
+
+    @F.pandas_udf("int")
+    def range_of(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, places.to_numpy()).astype(np.int32))
+
+    # The first row of each range is the guest of the range above, that of the highest range the guest of the lowest.
+    above = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
+    firsts = (rows.select("place", "tie").groupBy(range_of("place").alias("range")).agg(F.max(F.struct("place", "tie")).alias("first"))
+              .select("first.*", above.alias("above")))
+    own = F.struct(range_of("place").alias("range"), F.lit(False).alias("guest"))
+    guest = F.struct(F.col("above").alias("range"), F.lit(True).alias("guest"))
+    dealt = (rows.join(F.broadcast(firsts), ["place", "tie"], "left")
+             .select("row", "place", "tie", F.explode(F.array_compact(F.array(own, F.when(F.col("above").isNotNull(), guest)))).alias("at"))
+             .select("row", "place", "tie", "at.*"))
+    order = Window.partitionBy("range").orderBy("guest", F.desc("place"), F.desc("tie"))
+    return dealt.withColumn("next", F.lead(F.col("row")[value]).over(order)).where("not guest").select("row.*", F.col("next").alias(name))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``max_rows`` rows; Spark chooses the join otherwise."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
