@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     groups = components(close_links(prints.select("fingerprint"), distance))
     named = (prints.join(groups, prints.fingerprint == groups.node, "left")
              .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")))
-    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    # Written first, so that Spark can split the rows of a very large component when it joins them.
+    least = checkpointed(named.groupBy("component").agg(F.min("id").alias("component_id")))
     ids = named.join(least, "component").select("fingerprint", "component_id", "component")
     return rows.join(ids, "fingerprint").select(
         "row.*", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component")
