@@ -99,7 +99,8 @@ def with_next(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
              .select("row", "place", "tie", F.explode(F.array_compact(F.array(own, F.when(F.col("above").isNotNull(), guest)))).alias("at"))
              .select("row", "place", "tie", "at.*"))
     order = Window.partitionBy("range").orderBy("guest", F.desc("place"), F.desc("tie"))
-    return dealt.withColumn("next", F.lead(F.col("row")[value]).over(order)).where("not guest").select("row.*", F.col("next").alias(name))
+    # The whole row, as a field of it would be copied out before the shuffle.
+    return dealt.withColumn("next", F.lead("row").over(order)).where("not guest").select("row.*", F.col("next")[value].alias(name))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
