@@ -26,8 +26,6 @@ from pitchtrace.sources.manifest import select_matches as lines_of_listed
 from pitchtrace.sources.tables import read_table
 from pitchtrace.streaming import live_distance, tracking_stream
 
-POSITIONS_PER_BUCKET = 10_000_000
-
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -396,9 +394,11 @@ def frame_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every call stores the positions in a folder of its own.
     """
     observations, name = _t(spark, tables_dir, "trackable_object"), f"positions_{uuid4().hex}"
-    buckets = max(observations.count() // POSITIONS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    buckets = frame_store.buckets_for(observations.count(), spark.sparkContext.defaultParallelism)
+    # Repeats are counted within buckets too, so no task holds more than a bucket.
+    by_frame = observations.repartition(buckets, *frame_store.FRAME)
     return spread.pairs_of_positions(frame_store.write_positions(
-        spread.weighted_positions(observations), name, _out(spark, name, tables_dir), buckets))
+        spread.weighted_positions(by_frame), name, _out(spark, name, tables_dir), buckets))
 
 
 def spread_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FRAME = ("match_id", "frame")
+ROWS_PER_BUCKET = 1_000_000
 COLUMNS = "match_id string, frame bigint, trackable_object bigint, x double, y double, copies bigint"
 
 
+def buckets_for(rows: int, least: int) -> int:
+    """As many buckets as keep a bucket near ``ROWS_PER_BUCKET`` rows, whatever the table's size, and at least ``least``.
+
+    A task sorts a whole bucket, so this bounds its memory.
+    """
+    return max(-(-rows // ROWS_PER_BUCKET), least)
+
+
 def write_positions(positions: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
     """Store ``positions`` (see ``spread.weighted_positions``) in the new folder ``path``, as a table of the session's catalog.
 
-    Each bucket is one file, so choose as many as give files of some hundred megabytes.
+    Each bucket is one file, and one task joins it; see ``buckets_for``.
     """
     (positions.repartition(buckets, *FRAME).write.format("parquet").option("path", path)
      .bucketBy(buckets, *FRAME).sortBy(*FRAME).saveAsTable(table))

@@ -24,3 +24,9 @@ def test_pairs_without_a_shuffle(spark, data_root, scratch_dir):
         assert "Exchange" in expected._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_bucket_stays_small_however_large_the_table():
+    for rows in (0, 10, 12_000_001, 600_000_000):
+        buckets = frame_store.buckets_for(rows, 12)
+        assert buckets >= 12 and rows / buckets <= 1_000_000
