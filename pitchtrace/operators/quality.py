@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace import schemas
@@ -27,17 +27,21 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
 def observation_clashes(observations: DataFrame) -> DataFrame:
     """Objects seen more than once in one frame: rows, distinct tracks, distinct positions.
 
-    Exact copies are collapsed first; Spark plans the two distinct counts as
-    an expand and a two-level aggregation, so no group is collected.
+    Exact copies are collapsed first. The rest is dealt out once, by object and frame; there the distinct values are
+    numbered in order, so the highest number is their count and no row is repeated for it.
     """
     keys = ("match_id", "frame", "trackable_object")
     per_row = (observations.where(F.col("trackable_object").isNotNull())
                .groupBy(*keys, "track_id", "x", "y").agg(F.count(F.lit(1)).alias("n")))
-    return (per_row.groupBy(*keys)
-            .agg(F.sum("n").alias("n_rows"),
-                 F.countDistinct("track_id").alias("n_tracks"),
-                 F.countDistinct(F.struct("x", "y")).alias("n_positions"))
-            .where(F.col("n_rows") >= 2))
+    seen = Window.partitionBy(*keys)
+    track = F.dense_rank().over(seen.orderBy(F.col("track_id").asc_nulls_last()))
+    position = F.dense_rank().over(seen.orderBy("x", "y"))
+    several = per_row.withColumn("n_rows", F.sum("n").over(seen)).where(F.col("n_rows") >= 2)
+    return (several.withColumns({"track": F.when(F.col("track_id").isNotNull(), track), "position": position})
+            .groupBy(*keys)
+            .agg(F.max("n_rows").alias("n_rows"),
+                 F.coalesce(F.max("track"), F.lit(0)).cast("bigint").alias("n_tracks"),
+                 F.max("position").cast("bigint").alias("n_positions")))
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
