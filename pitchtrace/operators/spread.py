@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions.clock import shift_clock
 from pitchtrace.functions.geometry import from_micros, planar_distance, to_micros
-from pitchtrace.operators.copies import expand_copies
+from pitchtrace.operators.copies import BLOCK, expand_copies
 from pitchtrace.operators.frames import frame_clocks
 
 FPS = 10
@@ -49,8 +49,11 @@ def pairs_of_positions(positions: DataFrame) -> DataFrame:
 
 def pairwise_distances(observations: DataFrame) -> DataFrame:
     """One row per pair of rows in a frame with a.trackable_object < b.trackable_object."""
-    pairs = weighted_pairs(observations)
-    return (expand_copies(pairs, "weight", ["match_id", "frame", "object_a", "object_b"])
+    # The pairs' join drops these rows anyway; without them here, the check for many copies reads the same shuffle.
+    positions = weighted_positions(observations.where(F.col("match_id").isNotNull() & F.col("frame").isNotNull()))
+    # A product above BLOCK has a factor above its root.
+    repeated = positions.where(F.col("copies") * F.col("copies") > BLOCK).select("match_id").distinct()
+    return (expand_copies(pairs_of_positions(positions), "weight", ["match_id", "frame", "object_a", "object_b"], repeated)
             .select("match_id", "frame", "object_a", "object_b", "distance"))
 
 

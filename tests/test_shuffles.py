@@ -40,3 +40,19 @@ def test_clashes(spark):
             + [("m", 2, 7, None, None, None, None)] * 2 + [("m", 3, 7, 1, 0.0, 0.0, None), ("m", 1, None, 1, 0.0, 0.0, None)])
     found = quality.observation_clashes(spark.createDataFrame(rows, OBSERVATION))
     assert sorted(map(tuple, found.collect())) == [("m", 1, 7, 4, 2, 2), ("m", 2, 7, 2, 0, 1)]
+
+
+@pytest.mark.parametrize("name", ["pairwise_distances"])
+def test_rows_with_few_copies_are_not_dealt_out_again(spark, data_root, name):
+    plan = _final_plan(spark, getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "block_start" not in plan
+
+
+def test_rows_with_many_copies(spark):
+    rows = [("m", 1, 7, 1, 0.0, 0.0, None)] * 150 + [("m", 1, 8, 2, 3.0, 4.0, None)] * 150 + [("m", 2, 7, 1, 3.0, 4.0, None)] * 2
+    seen = spark.createDataFrame(rows, OBSERVATION)
+    pairs = pairwise_distances(seen).groupBy("frame", "object_a", "object_b", "distance").count().collect()
+    assert [tuple(r) for r in pairs] == [(1, 7, 8, 5.0, 22_500)]
+    often = seen.where("frame = 1 and trackable_object = 7").crossJoin(spark.range(100)).drop("id")
+    steps = step_distance(often.unionByName(seen.where("frame = 2"))).groupBy("frame", "distance").agg(F.count("*"))
+    assert sorted(map(tuple, steps.collect()), key=str) == [(1, 0.0, 14_999), (1, None, 1), (2, 0.0, 1), (2, 5.0, 1)]
