@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import from_micros, planar_distance, to_micros
-from pitchtrace.operators.copies import expand_copies
+from pitchtrace.operators.copies import BLOCK, expand_copies
 from pitchtrace.session import stage
 
 TRAJECTORY = ("match_id", "trackable_object")
@@ -157,9 +157,16 @@ def window_sums(players: DataFrame, span: int = WINDOW_FRAMES, exact: bool = Fal
     return counted.withColumn("window_sum", total).where(F.col("owner")).drop("finite", "seen")
 
 
+def _expanded(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """Trajectory rows of ``players`` as often as they were delivered."""
+    repeated = _positions(players).where(F.col("copies") > BLOCK).select("match_key", "match_unknown").distinct()
+    return expand_copies(rows, "copies", [*TRAJECTORY, "frame"], repeated)
+
+
 def step_distance(observations: DataFrame) -> DataFrame:
     """Per player row: distance since the previous row of its trajectory."""
-    rows = expand_copies(steps(player_observations(observations)), "copies", [*TRAJECTORY, "frame"])
+    players = player_observations(observations)
+    rows = _expanded(steps(players), players)
     has_position = F.col("x").isNotNull() & F.col("y").isNotNull()
     distance = F.when(F.col("copy") == 1, F.col("step")).when(has_position, F.lit(0.0))
     return rows.select(*TRAJECTORY, "frame", "track_id", "x", "y", distance.alias("distance"))
@@ -167,7 +174,8 @@ def step_distance(observations: DataFrame) -> DataFrame:
 
 def rolling_distance(observations: DataFrame, span: int = WINDOW_FRAMES) -> DataFrame:
     """Per player row: distance covered in frames [frame, frame + span]."""
-    rows = expand_copies(window_sums(player_observations(observations), span), "copies", [*TRAJECTORY, "frame"])
+    players = player_observations(observations)
+    rows = _expanded(window_sums(players, span), players)
     return rows.select(*TRAJECTORY, "frame", "track_id", "x", "y",
                        F.col("window_sum").alias("sum_distance"))
 

@@ -42,7 +42,7 @@ def test_clashes(spark):
     assert sorted(map(tuple, found.collect())) == [("m", 1, 7, 4, 2, 2), ("m", 2, 7, 2, 0, 1)]
 
 
-@pytest.mark.parametrize("name", ["pairwise_distances"])
+@pytest.mark.parametrize("name", ["pairwise_distances", "intensity_series"])
 def test_rows_with_few_copies_are_not_dealt_out_again(spark, data_root, name):
     plan = _final_plan(spark, getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert "block_start" not in plan
