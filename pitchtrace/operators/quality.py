@@ -97,14 +97,14 @@ def clean_observations(observations: DataFrame) -> DataFrame:
     lowest track id, x, y and z, nulls first). Rows whose player stays unknown are all kept.
     """
     columns = observations.columns
-    # A struct is never null, so both sides of the join read the same rows, shuffled once.
-    once = observations.distinct().withColumn("track", F.struct("match_id", "track_id"))
-    tracks = once.groupBy("track").agg(F.min("trackable_object").alias("low"), F.max("trackable_object").alias("high"),
-                                       F.count(F.lit(1)).alias("track_rows"))
-    only_id = F.when(F.col("low") == F.col("high"), F.col("low"))
-    named = once.join(tracks, "track").withColumn("trackable_object", F.coalesce("trackable_object", only_id))
-    position = F.struct("track_id", "x", "y", "z")
-    unknown = F.when(F.col("trackable_object").isNull(), position)
-    kept = (named.groupBy("match_id", "frame", "trackable_object", unknown.alias("unknown"))
-            .agg(F.min(F.struct((-F.col("track_rows")).alias("rank"), position.alias("position"))).alias("best")))
-    return kept.select("*", "best.position.*").select(*columns)
+    track = ["match_id", "track_id"]
+    # Dealt out by track before repeats are dropped, so that step and the totals of tracks share one shuffle.
+    once = observations.repartition(*track).distinct()
+    of_track = Window.partitionBy(*track)
+    low, high = (f("trackable_object").over(of_track) for f in (F.min, F.max))
+    named = once.withColumns({"only_id": F.when(low == high, low), "track_rows": F.count(F.lit(1)).over(of_track)})
+    filled = named.withColumn("trackable_object", F.coalesce("trackable_object", "only_id"))
+    best_first = Window.partitionBy("match_id", "frame", "trackable_object").orderBy(
+        F.col("track_rows").desc(), *(F.col(c).asc_nulls_first() for c in ("track_id", "x", "y", "z")))
+    return (filled.withColumn("place", F.row_number().over(best_first))
+            .where((F.col("place") == 1) | F.col("trackable_object").isNull()).select(*columns))

@@ -56,3 +56,8 @@ def test_rows_with_many_copies(spark):
     often = seen.where("frame = 1 and trackable_object = 7").crossJoin(spark.range(100)).drop("id")
     steps = step_distance(often.unionByName(seen.where("frame = 2"))).groupBy("frame", "distance").agg(F.count("*"))
     assert sorted(map(tuple, steps.collect()), key=str) == [(1, 0.0, 14_999), (1, None, 1), (2, 0.0, 1), (2, 5.0, 1)]
+
+
+def test_repairs_deal_observations_out_by_track_and_by_object(spark, data_root):
+    plan = _final_plan(spark, jobs.clean_observations(spark, f"{data_root}/sf0.001"))
+    assert len(_shuffles(plan)) == 2
