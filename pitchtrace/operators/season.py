@@ -27,12 +27,14 @@ def player_season(observations: DataFrame, parsed: DataFrame) -> DataFrame:
     that player. The name is that of the latest document. Tracking is reduced to a row per match and object before it is joined.
     """
     named = _named_players(parsed)
-    tracked = (distance_covered(observations).select("match_id", "trackable_object", "total_distance")
+    # Both totals read the same rows, so their repeats are collapsed and shuffled once.
+    observations = observations.where(F.col("match_id").isNotNull() & F.col("trackable_object").isNotNull())
+    tracked = (distance_covered(observations).select("match_id", "trackable_object", "total_distance", "n_observations")
                .join(peak_intensity(observations), ["match_id", "trackable_object"], "left"))
     key = ["season_id", "match_id", "player_id"]
     movement = (named.select(*key, "trackable_object").distinct().join(tracked, ["match_id", "trackable_object"])
                 .groupBy("season_id", "player_id")
-                .agg(F.count_distinct("match_id").alias("n_tracked"), F.sum("total_distance").alias("total_distance"),
+                .agg(F.count_distinct(F.when(F.col("n_observations") > 0, F.col("match_id"))).alias("n_tracked"), F.sum("total_distance").alias("total_distance"),
                      F.max("max_distance").alias("max_distance")))
     matches = named.groupBy(*key).agg(F.max("named").alias("named"), *(F.max(c).alias(c) for c in CARDS))
     in_match = F.col("match_id").isNotNull()

@@ -61,3 +61,8 @@ def test_rows_with_many_copies(spark):
 def test_repairs_deal_observations_out_by_track_and_by_object(spark, data_root):
     plan = _final_plan(spark, jobs.clean_observations(spark, f"{data_root}/sf0.001"))
     assert len(_shuffles(plan)) == 2
+
+
+def test_season_totals_read_observations_once(spark, data_root):
+    plan = _final_plan(spark, jobs.player_season(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"FileScan parquet.*trackable_object\.parquet", plan)) == 1
